@@ -13,11 +13,16 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ticklake.functions.symbols import parse_watchlists, watchlist
-from ticklake.operators import movers, quality, rolling, serving
+from ticklake.functions.timeutil import lit_instant, now_utc
+from ticklake.operators import ingest, movers, quality, rolling, serving
 from ticklake.operators.staging import stage
-from ticklake.session import ensure_utc
+from ticklake.plans import load as loader
+from ticklake.plans import refresh
+from ticklake.session import ensure_utc, new_run_dir
+from ticklake.sources import sinks
 from ticklake.sources.tables import read_named
 
 UTC = _dt.timezone.utc
@@ -28,6 +33,7 @@ SERIES_SYMBOL = "KVRA"
 BACKFILL_MONTH = "2025_03"
 BARS_DAY = _dt.date(2025, 4, 3)
 WATCHLIST = "default"
+LATE_LAG_SECONDS = 3600
 
 
 def _raw(spark: SparkSession, base: str) -> DataFrame:
@@ -163,3 +169,95 @@ def duplicate_staged_keys(spark: SparkSession, base: str) -> DataFrame:
 def watchlist_symbols(spark: SparkSession, base: str) -> DataFrame:
     ensure_utc(spark)
     return parse_watchlists(read_named(spark, base, "watchlists"))
+
+
+# Ingest (batch)
+
+def _messages(spark: SparkSession, base: str) -> DataFrame:
+    ensure_utc(spark)
+    return read_named(spark, base, "tick_messages")
+
+
+def _classified(spark: SparkSession, base: str) -> DataFrame:
+    return ingest.classify(_messages(spark, base))
+
+
+def decoded_tick_messages(spark: SparkSession, base: str) -> DataFrame:
+    return ingest.decoded_messages(_classified(spark, base))
+
+
+def coerced_ticks(spark: SparkSession, base: str) -> DataFrame:
+    return ingest.coerced_ticks(_classified(spark, base))
+
+
+def rejected_tick_messages(spark: SparkSession, base: str) -> DataFrame:
+    return ingest.rejected_messages(_classified(spark, base))
+
+
+def _winners(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    classified = _classified(spark, base)
+    return classified, ingest.resolve(classified, _raw(spark, base))
+
+
+def new_tick_rows(spark: SparkSession, base: str) -> DataFrame:
+    _, winners = _winners(spark, base)
+    return ingest.new_tick_rows(winners, F.current_timestamp())
+
+
+def ingest_outcomes(spark: SparkSession, base: str) -> DataFrame:
+    classified, winners = _winners(spark, base)
+    return ingest.outcomes(classified, winners)
+
+
+def ingest_status(spark: SparkSession, base: str) -> DataFrame:
+    classified, winners = _winners(spark, base)
+    return ingest.ingest_status(classified, winners)
+
+
+def late_arrivals(spark: SparkSession, base: str) -> DataFrame:
+    _, winners = _winners(spark, base)
+    return ingest.late_arrivals(winners, LATE_LAG_SECONDS)
+
+
+def ticks_by_month(spark: SparkSession, base: str) -> DataFrame:
+    return ingest.ticks_by_month(ingest.ingest(_messages(spark, base), _raw(spark, base), F.current_timestamp()))
+
+
+def _seeded_table(spark: SparkSession, base: str, run: str) -> str:
+    table = f"{run}/ticks"
+    sinks.seed_tick_table(_raw(spark, base), table)
+    return table
+
+
+def ingest_ticks(spark: SparkSession, base: str) -> DataFrame:
+    """Load the messages into a tick table that starts as the stored ticks; returns the whole table."""
+    run = new_run_dir(spark, "ingest_ticks")
+    table = _seeded_table(spark, base, run)
+    loader.load_messages(spark, _messages(spark, base), table, lit_instant(now_utc()),
+                         quarantine=f"{run}/quarantine", outcomes=f"{run}/outcomes")
+    return sinks.read_tick_table(spark, table)
+
+
+# Refresh and full run
+
+def refresh_marts(spark: SparkSession, base: str) -> DataFrame:
+    run = new_run_dir(spark, "refresh_marts")
+    return refresh.refresh_marts(spark, _raw(spark, base), f"{run}/marts", AS_OF)
+
+
+def full_refresh_run(spark: SparkSession, base: str) -> DataFrame:
+    """The scheduled run's step report; failing checks are reported rather than raised here."""
+    run = new_run_dir(spark, "full_refresh_run")
+    return refresh.full_refresh_run(spark, _raw(spark, base), _accepted(spark, base), f"{run}/marts", AS_OF,
+                                    fail_on_check=False)
+
+
+def ingest_and_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """Grow the tick table from the messages, rebuild the marts over it, run the checks."""
+    run = new_run_dir(spark, "ingest_and_refresh")
+    table = _seeded_table(spark, base, run)
+    loader.load_messages(spark, _messages(spark, base), table, lit_instant(now_utc()),
+                         quarantine=f"{run}/quarantine", outcomes=f"{run}/outcomes")
+    grown = sinks.read_tick_table(spark, table)
+    refresh.full_refresh_run(spark, grown, _accepted(spark, base), f"{run}/marts", AS_OF, fail_on_check=False)
+    return refresh.read_mart(spark, f"{run}/marts", "moving_average")
