@@ -15,12 +15,12 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticklake.functions.symbols import parse_watchlists, watchlist
+from ticklake.functions.symbols import parse_watchlists, watch_symbols
 from ticklake.functions.timeutil import lit_instant, now_utc
-from ticklake.operators import ingest, movers, quality, rolling, serving
+from ticklake.operators import ingest, movers, quality, rolling, serving, snapshots
 from ticklake.operators.staging import stage
 from ticklake.plans import load as loader
-from ticklake.plans import refresh
+from ticklake.plans import publishing, refresh
 from ticklake.session import ensure_utc, new_run_dir
 from ticklake.sources import sinks
 from ticklake.sources.tables import read_named
@@ -45,8 +45,8 @@ def _staged(spark: SparkSession, base: str) -> DataFrame:
     return stage(_raw(spark, base))
 
 
-def _accepted(spark: SparkSession, base: str) -> DataFrame:
-    return watchlist(read_named(spark, base, "watchlists"), WATCHLIST)
+def _accepted(spark: SparkSession, base: str) -> list[str]:
+    return watch_symbols(read_named(spark, base, "watchlists"), WATCHLIST)
 
 
 # Staging and rolling marts
@@ -261,3 +261,63 @@ def ingest_and_refresh(spark: SparkSession, base: str) -> DataFrame:
     grown = sinks.read_tick_table(spark, table)
     refresh.full_refresh_run(spark, grown, _accepted(spark, base), f"{run}/marts", AS_OF, fail_on_check=False)
     return refresh.read_mart(spark, f"{run}/marts", "moving_average")
+
+
+# Bars and quote snapshots
+
+def _bars(spark: SparkSession, base: str) -> DataFrame:
+    ensure_utc(spark)
+    return read_named(spark, base, "minute_bars")
+
+
+def bars_for_day(spark: SparkSession, base: str) -> DataFrame:
+    return snapshots.bars_for_day(_bars(spark, base), BARS_DAY)
+
+
+def wide_bars_to_long(spark: SparkSession, base: str) -> DataFrame:
+    ensure_utc(spark)
+    return snapshots.wide_bars_to_long(read_named(spark, base, "bar_frames"))
+
+
+def drop_empty_bars(spark: SparkSession, base: str) -> DataFrame:
+    return snapshots.drop_empty_bars(_bars(spark, base))
+
+
+def watched_bars(spark: SparkSession, base: str) -> DataFrame:
+    return snapshots.watched_bars(_bars(spark, base), _accepted(spark, base))
+
+
+def latest_close(spark: SparkSession, base: str) -> DataFrame:
+    return snapshots.latest_close(_bars(spark, base))
+
+
+def last_positive_volume(spark: SparkSession, base: str) -> DataFrame:
+    return snapshots.last_positive_volume(_bars(spark, base))
+
+
+def quote_snapshots(spark: SparkSession, base: str) -> DataFrame:
+    return snapshots.quote_snapshots(_bars(spark, base), _accepted(spark, base))
+
+
+def skipped_snapshots(spark: SparkSession, base: str) -> DataFrame:
+    return snapshots.skipped_snapshots(_bars(spark, base), _accepted(spark, base))
+
+
+def missing_watched_symbols(spark: SparkSession, base: str) -> DataFrame:
+    return snapshots.missing_watched_symbols(_bars(spark, base), _accepted(spark, base))
+
+
+def publish_quote_messages(spark: SparkSession, base: str) -> DataFrame:
+    """Snapshot messages, also written keyed by symbol to a file topic in a fresh run folder."""
+    run = new_run_dir(spark, "publish_quote_messages")
+    messages = snapshots.quote_messages(snapshots.quote_snapshots(_bars(spark, base), _accepted(spark, base)))
+    topic = publishing.publish_messages(messages, f"{run}/topic")
+    return publishing.read_published_messages(spark, topic).select("fetch_id", "key", "value")
+
+
+def snapshot_to_stored_ticks(spark: SparkSession, base: str) -> DataFrame:
+    """Snapshot every fetch, publish the messages, load them into an empty tick table."""
+    run = new_run_dir(spark, "snapshot_to_stored_ticks")
+    table = publishing.snapshots_to_table(spark, _bars(spark, base), _accepted(spark, base), run,
+                                          lit_instant(now_utc()))
+    return sinks.read_tick_table(spark, table).select("symbol", "price", "volume", "event_timestamp", "event_month")

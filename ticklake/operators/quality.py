@@ -27,14 +27,14 @@ def check_not_null(staged: DataFrame, columns=NOT_NULL_COLUMNS) -> DataFrame:
     return staged.select("id", F.explode(flagged).alias("column_name"))
 
 
-def check_accepted(staged: DataFrame, accepted: DataFrame, column: str = "symbol") -> DataFrame:
+def check_accepted(staged: DataFrame, accepted: list[str], column: str = "symbol") -> DataFrame:
     """Distinct non-null values outside the accepted list, with ``ticks`` = their row count.
 
-    ``accepted`` holds one ``symbol`` column; it is a watchlist, so it is
-    broadcast (its size is checked by the caller's list parsing).
+    ``accepted`` is a bounded list of symbols (see ``watch_symbols``), applied
+    as a filter before the grouped count.
     """
-    values = staged.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("ticks"))
-    return values.join(F.broadcast(accepted.select(F.col("symbol").alias(column))), column, "left_anti")
+    outside = staged.where(F.col(column).isNotNull() & ~F.col(column).isin(list(accepted)))
+    return outside.groupBy(column).agg(F.count(F.lit(1)).alias("ticks"))
 
 
 def check_positive(staged: DataFrame, columns=POSITIVE_COLUMNS) -> DataFrame:
@@ -71,7 +71,7 @@ CHECKS = (
 )
 
 
-def quality_report(staged: DataFrame, accepted: DataFrame) -> DataFrame:
+def quality_report(staged: DataFrame, accepted: list[str]) -> DataFrame:
     """One row per check: ``(check, column, failures, status)``; status is 'pass' when failures = 0."""
     row_checks = [name for name, _ in CHECKS if name not in ("unique_id", "accepted_values_symbol")]
     conditions = {

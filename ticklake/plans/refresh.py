@@ -119,7 +119,7 @@ def status_warnings(status: DataFrame | None, stale_after: _dt.timedelta | None
     return warnings
 
 
-def full_refresh_run(spark: SparkSession, ticks: DataFrame, accepted: DataFrame, marts_root: str, as_of=None, *,
+def full_refresh_run(spark: SparkSession, ticks: DataFrame, accepted: list[str], marts_root: str, as_of=None, *,
                      status: DataFrame | None = None, fail_on_check: bool = True) -> DataFrame:
     """Status, refresh, then the seven checks; returns ``(step, status, failures)`` rows.
 
