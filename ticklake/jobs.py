@@ -23,7 +23,9 @@ from ticklake.plans import load as loader
 from ticklake.plans import publishing, refresh
 from ticklake.session import ensure_utc, new_run_dir
 from ticklake.sources import sinks
-from ticklake.sources.tables import read_named
+from ticklake.sources.tables import read_named, table_path
+from ticklake.streaming.ingest import StreamIngest, refresh_on_schedule
+from ticklake.streaming.snapshots import StreamSnapshots
 
 UTC = _dt.timezone.utc
 AS_OF = _dt.datetime(2025, 3, 21, tzinfo=UTC)
@@ -34,6 +36,7 @@ BACKFILL_MONTH = "2025_03"
 BARS_DAY = _dt.date(2025, 4, 3)
 WATCHLIST = "default"
 LATE_LAG_SECONDS = 3600
+REFRESH_EVERY_SECONDS = 300
 
 
 def _raw(spark: SparkSession, base: str) -> DataFrame:
@@ -321,3 +324,74 @@ def snapshot_to_stored_ticks(spark: SparkSession, base: str) -> DataFrame:
     table = publishing.snapshots_to_table(spark, _bars(spark, base), _accepted(spark, base), run,
                                           lit_instant(now_utc()))
     return sinks.read_tick_table(spark, table).select("symbol", "price", "volume", "event_timestamp", "event_month")
+
+
+# Streaming
+
+def _stream_load(spark: SparkSession, base: str, name: str, on_error: str = "quarantine") -> StreamIngest:
+    run = new_run_dir(spark, name)
+    table = _seeded_table(spark, base, run)
+    return StreamIngest(spark, table, f"{run}/stream", on_error=on_error)
+
+
+def stream_ingest_ticks(spark: SparkSession, base: str) -> DataFrame:
+    """Stream the tick topic into a table that starts as the stored ticks; returns the final table."""
+    load = _stream_load(spark, base, "stream_ingest_ticks")
+    load.run_available(table_path(base, "tick_messages"))
+    return load.ticks()
+
+
+def ingest_restart_replay(spark: SparkSession, base: str) -> DataFrame:
+    """Run the stream, restart it from its checkpoint, then replay the topic from the start with a
+    new checkpoint over the loaded table; the final table is what one run gives."""
+    load = _stream_load(spark, base, "ingest_restart_replay")
+    source = table_path(base, "tick_messages")
+    load.run_available(source)
+    load.run_available(source)
+    replay = StreamIngest(spark, load.table, load.work.replace("/stream", "/replay"))
+    replay.ledger, replay.quarantine = load.ledger, load.quarantine
+    replay.run_available(source)
+    return load.ticks()
+
+
+def ingest_fail_on_error(spark: SparkSession, base: str) -> DataFrame:
+    """Strict streaming load: stops at the first batch holding an invalid record; returns the table."""
+    load = _stream_load(spark, base, "ingest_fail_on_error", on_error="fail")
+    try:
+        load.run_available(table_path(base, "tick_messages"))
+    except Exception as exc:
+        refresh.log.warning("strict load stopped: %s", str(exc).splitlines()[0] if str(exc) else exc)
+    return load.ticks()
+
+
+def stream_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    load = _stream_load(spark, base, "stream_quarantine")
+    load.run_available(table_path(base, "tick_messages"))
+    return load.quarantined()
+
+
+def stream_ingest_status(spark: SparkSession, base: str) -> DataFrame:
+    load = _stream_load(spark, base, "stream_ingest_status")
+    load.run_available(table_path(base, "tick_messages"))
+    return load.status()
+
+
+def stream_quote_snapshots(spark: SparkSession, base: str) -> DataFrame:
+    ensure_utc(spark)
+    run = new_run_dir(spark, "stream_quote_snapshots")
+    publisher = StreamSnapshots(spark, run, _accepted(spark, base))
+    publisher.run_available(table_path(base, "minute_bars"))
+    return publisher.messages()
+
+
+def scheduled_mart_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """Stream the topic into the tick table while rebuilding the marts on a schedule; returns the
+    moving-average mart of the last refresh, taken after the final record was stored."""
+    load = _stream_load(spark, base, "scheduled_mart_refresh")
+    marts = f"{load.work}/marts"
+    query = load.start(table_path(base, "tick_messages"), available_now=True)
+    refresh_on_schedule(query, lambda: refresh.refresh_marts(spark, load.ticks(), marts, AS_OF),
+                        REFRESH_EVERY_SECONDS)
+    if query.exception() is not None:
+        raise query.exception()
+    return refresh.read_mart(spark, marts, "moving_average")
