@@ -40,11 +40,13 @@ _BUCKET = "_bucket"
 _OWN = "_own"
 
 
-def bucket_width(ticks: DataFrame, frame_micros: int, *, key: str = "symbol", time: str = "event_timestamp",
-                 target_rows: int = DEFAULT_TARGET_ROWS) -> int:
-    """Bucket width (microseconds) so the densest key holds about ``target_rows`` per bucket.
+def frame_plan(ticks: DataFrame, frame_micros: int, *, key: str = "symbol", time: str = "event_timestamp",
+               target_rows: int = DEFAULT_TARGET_ROWS) -> tuple[int, float]:
+    """Bucket width and the densest key's mean ticks per frame, from one small aggregate.
 
-    Runs one small aggregate (per-key counts, then one row to the driver).
+    The width makes the densest key hold about ``target_rows`` ticks per
+    bucket (never less than one frame).  Per-key counts combine map-side;
+    one row reaches the driver.
     """
     per_key = ticks.groupBy(key).agg(
         F.count(F.lit(1)).alias("n"), F.min(micros(F.col(time))).alias("lo"), F.max(micros(F.col(time))).alias("hi"))
@@ -52,28 +54,66 @@ def bucket_width(ticks: DataFrame, frame_micros: int, *, key: str = "symbol", ti
         F.max("n").alias("n_max"), F.min("lo").alias("lo"), F.max("hi").alias("hi"),
         F.max(F.col("n") / (F.col("hi") - F.col("lo") + F.lit(frame_micros))).alias("density"),
     ).first()
-    if row is None or row["n_max"] is None or row["n_max"] <= target_rows:
-        span = 0 if row is None or row["hi"] is None else row["hi"] - row["lo"]
-        return max(frame_micros, span + frame_micros)
-    width = int(target_rows / row["density"])
-    return max(frame_micros, width)
+    if row is None or row["n_max"] is None:
+        return frame_micros, 0.0
+    per_frame = float(row["density"]) * frame_micros
+    if row["n_max"] <= target_rows:
+        return max(frame_micros, row["hi"] - row["lo"] + frame_micros), per_frame
+    return max(frame_micros, int(target_rows / row["density"])), per_frame
+
+
+def bucket_width(ticks: DataFrame, frame_micros: int, *, key: str = "symbol", time: str = "event_timestamp",
+                 target_rows: int = DEFAULT_TARGET_ROWS) -> int:
+    """Bucket width (microseconds) so the densest key holds about ``target_rows`` per bucket."""
+    return frame_plan(ticks, frame_micros, key=key, time=time, target_rows=target_rows)[0]
+
+
+# Below this many ticks per frame (densest key, on average) a sliding RANGE
+# frame is cheaper than the running-sum form, which handles 2-4 events per tick.
+SLIDING_MAX_TICKS_PER_FRAME = 16.0
 
 
 def with_frame_sums(ticks: DataFrame, frames: Mapping[str, int], values: Mapping[str, Column], *,
                     key: str = "symbol", time: str = "event_timestamp", width: int | None = None,
-                    target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+                    target_rows: int = DEFAULT_TARGET_ROWS, method: str = "auto") -> DataFrame:
     """Add ``{frame}_n`` and ``{frame}_{value}`` (sum over the frame) for each frame and value.
 
     ``frames`` maps a label to a frame length in microseconds; ``values`` maps
     a name to the column summed.  Every input row is returned once.
+
+    ``method="running"`` turns each frame sum into a running sum:
+    a tick adds its value at ``t`` and an expiry event subtracts it at
+    ``t + length + 1us``, so the running total at ``t`` over everything at or
+    before ``t`` is exactly the sum over ``[t - length, t]``.  Spark keeps a
+    running (unbounded preceding) frame incrementally, so the cost per tick
+    does not grow with the number of ticks in a frame.  ``method="sliding"``
+    uses RANGE frames directly, which Spark re-aggregates for every row.
+    ``method="auto"`` picks sliding frames when the densest key averages
+    fewer than ``SLIDING_MAX_TICKS_PER_FRAME`` ticks per longest frame.
+    Both give identical results.
     """
     longest = max(frames.values())
-    if width is None:
-        width = bucket_width(ticks, longest, key=key, time=time, target_rows=target_rows)
+    if width is None or method == "auto":
+        planned, per_frame = frame_plan(ticks, longest, key=key, time=time, target_rows=target_rows)
+        width = planned if width is None else width
+        if method == "auto":
+            method = "sliding" if per_frame < SLIDING_MAX_TICKS_PER_FRAME else "running"
     width = max(int(width), longest)
-    t = micros(F.col(time))
+    if method == "sliding":
+        return _sliding(ticks, frames, values, key, time, width)
+    return _running(ticks, frames, values, key, time, width)
+
+
+def _placement(t: Column, width: int, longest: int) -> tuple[Column, Column]:
     bucket = ((t - F.pmod(t, F.lit(width))) / F.lit(width)).cast("bigint")
     needed_next = t >= (bucket + 1) * F.lit(width) - F.lit(longest)
+    return bucket, needed_next
+
+
+def _sliding(ticks, frames, values, key, time, width):
+    longest = max(frames.values())
+    t = micros(F.col(time))
+    bucket, needed_next = _placement(t, width, longest)
     placements = F.when(
         needed_next,
         F.array(F.struct(bucket.alias(_BUCKET), F.lit(True).alias(_OWN)),
@@ -92,6 +132,53 @@ def with_frame_sums(ticks: DataFrame, frames: Mapping[str, int], values: Mapping
     return out.drop(_T, _BUCKET, _OWN, *[f"_v_{name}" for name in values])
 
 
+def _running(ticks, frames, values, key, time, width):
+    longest = max(frames.values())
+    t = micros(F.col(time))
+    bucket, needed_next = _placement(t, width, longest)
+    row = F.struct(*[F.col(c) for c in ticks.columns])
+    labels = list(frames)
+    names = list(values)
+    zero_n = F.lit(0).cast("bigint")
+
+    def event(bkt: Column, at: Column, own: bool, payload: Column | None, sign: int, only: str | None) -> Column:
+        fields = [bkt.alias(_BUCKET), at.alias(_T), F.lit(own).alias(_OWN),
+                  (payload if payload is not None else F.lit(None).cast(row_type)).alias("_row")]
+        for label in labels:
+            active = only is None or only == label
+            fields.append((F.lit(sign).cast("bigint") if active else zero_n).alias(f"_c_{label}_n"))
+            for name in names:
+                v = values[name]
+                fields.append((v * F.lit(sign) if active else v * F.lit(0)).alias(f"_c_{label}_{name}"))
+        return F.struct(*fields)
+
+    row_type = ticks.select(row.alias("r")).schema["r"].dataType.simpleString()
+    events = [event(bucket, t, True, row, 1, None)]
+    for label, length in frames.items():
+        expiry = t + F.lit(int(length) + 1)
+        events.append(F.when(expiry < (bucket + 1) * F.lit(width), event(bucket, expiry, False, None, -1, label)))
+    events.append(F.when(needed_next, event(bucket + 1, t, False, None, 1, None)))
+    for label, length in frames.items():
+        expiry = t + F.lit(int(length) + 1)
+        events.append(F.when(needed_next & (expiry < (bucket + 2) * F.lit(width)),
+                             event(bucket + 1, expiry, False, None, -1, label)))
+    exploded = ticks.select(F.col(key).alias("_key"),
+                            F.inline(F.filter(F.array(*events), lambda e: e.isNotNull())))
+    running = (Window.partitionBy("_key", _BUCKET).orderBy(_T)
+               .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    sums = []
+    for label in labels:
+        sums.append(F.sum(f"_c_{label}_n").over(running).alias(f"{label}_n"))
+        for name in names:
+            sums.append(F.sum(f"_c_{label}_{name}").over(running).alias(f"{label}_{name}"))
+    out = exploded.select("_row", _OWN, *sums).where(F.col(_OWN))
+    ordered = []
+    for label in labels:
+        ordered.append(F.col(f"{label}_n"))
+        ordered.extend(F.col(f"{label}_{name}") for name in names)
+    return out.select("_row.*", *ordered)
+
+
 def moving_averages(staged: DataFrame, short: int = 5 * MICROS_PER_MINUTE, long: int = 15 * MICROS_PER_MINUTE,
                     *, width: int | None = None) -> DataFrame:
     """Each tick with its trailing short and long mean prices (default 5 and 15 minutes).
