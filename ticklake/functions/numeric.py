@@ -51,6 +51,11 @@ def cents(dec2: Column) -> Column:
     return (dec2 * 100).cast(INT38)
 
 
+def price_cents(price: Column) -> Column:
+    """A ``decimal(10,2)`` price as its integer number of cents (below 10^10, so 64-bit sums are safe)."""
+    return (price * 100).cast("bigint")
+
+
 def round_double_2(x: Column, limit: float = 1e15) -> Column:
     """A finite double rounded to 2 places from its exact binary value, ties to even.
 

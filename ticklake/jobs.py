@@ -237,7 +237,7 @@ def ingest_ticks(spark: SparkSession, base: str) -> DataFrame:
     run = new_run_dir(spark, "ingest_ticks")
     table = _seeded_table(spark, base, run)
     loader.load_messages(spark, _messages(spark, base), table, lit_instant(now_utc()),
-                         quarantine=f"{run}/quarantine", outcomes=f"{run}/outcomes")
+                         quarantine=f"{run}/quarantine", status=f"{run}/status")
     return sinks.read_tick_table(spark, table)
 
 
@@ -260,7 +260,7 @@ def ingest_and_refresh(spark: SparkSession, base: str) -> DataFrame:
     run = new_run_dir(spark, "ingest_and_refresh")
     table = _seeded_table(spark, base, run)
     loader.load_messages(spark, _messages(spark, base), table, lit_instant(now_utc()),
-                         quarantine=f"{run}/quarantine", outcomes=f"{run}/outcomes")
+                         quarantine=f"{run}/quarantine", status=f"{run}/status")
     grown = sinks.read_tick_table(spark, table)
     refresh.full_refresh_run(spark, grown, _accepted(spark, base), f"{run}/marts", AS_OF, fail_on_check=False)
     return refresh.read_mart(spark, f"{run}/marts", "moving_average")

@@ -23,7 +23,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticklake.functions.numeric import cents, hundredths, round_half_away
+from ticklake.functions.numeric import hundredths, price_cents, round_half_away
 from ticklake.functions.timeutil import (
     MICROS_PER_HOUR,
     MICROS_PER_MINUTE,
@@ -69,8 +69,10 @@ def bucket_width(ticks: DataFrame, frame_micros: int, *, key: str = "symbol", ti
 
 
 # Below this many ticks per frame (densest key, on average) a sliding RANGE
-# frame is cheaper than the running-sum form, which handles 2-4 events per tick.
-SLIDING_MAX_TICKS_PER_FRAME = 16.0
+# frame is cheaper than the running-sum form, which handles 2-4 events per
+# tick: with 64-bit sums, measured 2.7 times faster at 150 ticks per frame and
+# far slower at 3,600.
+SLIDING_MAX_TICKS_PER_FRAME = 512.0
 
 
 def with_frame_sums(ticks: DataFrame, frames: Mapping[str, int], values: Mapping[str, Column], *,
@@ -79,7 +81,9 @@ def with_frame_sums(ticks: DataFrame, frames: Mapping[str, int], values: Mapping
     """Add ``{frame}_n`` and ``{frame}_{value}`` (sum over the frame) for each frame and value.
 
     ``frames`` maps a label to a frame length in microseconds; ``values`` maps
-    a name to the column summed.  Every input row is returned once.
+    a name to the column summed (integral; 64-bit sums keep the window fast,
+    and in ANSI mode an overflow raises instead of giving a wrong total).
+    Every input row is returned once.
 
     ``method="running"`` turns each frame sum into a running sum:
     a tick adds its value at ``t`` and an expiry event subtracts it at
@@ -185,7 +189,7 @@ def moving_averages(staged: DataFrame, short: int = 5 * MICROS_PER_MINUTE, long:
 
     Means are exact and rounded once to 2 places, half away from zero.
     """
-    framed = with_frame_sums(staged, {"s": short, "l": long}, {"cents": cents(F.col("price"))}, width=width)
+    framed = with_frame_sums(staged, {"s": short, "l": long}, {"cents": price_cents(F.col("price"))}, width=width)
     return framed.select(
         "id", "symbol", "event_timestamp",
         F.col("price").alias("actual_price"),
@@ -196,7 +200,7 @@ def moving_averages(staged: DataFrame, short: int = 5 * MICROS_PER_MINUTE, long:
 
 
 def _volume_frames(staged: DataFrame, length: int, width: int | None) -> DataFrame:
-    framed = with_frame_sums(staged, {"h": length}, {"vol": F.col("volume").cast("decimal(38,0)")}, width=width)
+    framed = with_frame_sums(staged, {"h": length}, {"vol": F.col("volume").cast("bigint")}, width=width)
     return framed.select(
         "id", "symbol", "event_timestamp", "price", "volume",
         F.col("h_n").cast("bigint").alias("frame_ticks"),

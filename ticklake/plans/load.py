@@ -24,8 +24,6 @@ from ticklake.sources import sinks
 @dataclass
 class LoadResult:
     table: str
-    new_rows: int
-    rejected: int
     months: list[str]
 
 
@@ -45,33 +43,34 @@ def stored_keys(spark: SparkSession, table: str, months: list[str]) -> DataFrame
 
 
 def load_messages(spark: SparkSession, messages: DataFrame, table: str, ingested_at: Column, *,
-                  quarantine: str | None = None, outcomes: str | None = None,
+                  quarantine: str | None = None, status: str | None = None,
                   on_error: str = "quarantine") -> LoadResult:
-    """Load messages into the tick table at ``table``; returns counts of what was written.
+    """Load messages into the tick table at ``table``.
 
-    ``on_error="fail"`` raises before anything is written when a record is
-    invalid; the default sets invalid records aside in ``quarantine``.
+    Writes the quarantine rows and the per-partition ingest status (stored,
+    duplicate and rejected counts, last consumed event time) when their
+    locations are given, then appends the new rows.  ``on_error="fail"``
+    raises before anything is written when a record is invalid.
     """
     classified = ingest.classify(messages).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rejects = ingest.rejected_messages(classified)
-        n_rejected = rejects.count()
-        if n_rejected and on_error == "fail":
+        if on_error == "fail":
             first = rejects.orderBy("partition", "offset").first()
-            raise InvalidMessage(first.partition, first.offset, first.reason)
+            if first is not None:
+                raise InvalidMessage(first.partition, first.offset, first.reason)
         months = touched_months(classified)
         winners = ingest.resolve(classified, stored_keys(spark, table, months)).persist(
             StorageLevel.MEMORY_AND_DISK)
-        if quarantine:
-            rejects.write.mode("append").parquet(quarantine)
-        if outcomes:
-            ingest.outcomes(classified, winners).write.mode("append").parquet(outcomes)
-        new = ingest.new_tick_rows(winners, ingested_at)
-        n_new = winners.count()
-        if n_new:
-            sinks.append_ticks(new, table)
-        winners.unpersist()
-        return LoadResult(table, n_new, n_rejected, months)
+        try:
+            if quarantine:
+                rejects.write.mode("append").parquet(quarantine)
+            if status:
+                ingest.ingest_status(classified, winners).write.mode("append").parquet(status)
+            sinks.append_ticks(ingest.new_tick_rows(winners, ingested_at), table)
+        finally:
+            winners.unpersist()
+        return LoadResult(table, months)
     finally:
         classified.unpersist()
 

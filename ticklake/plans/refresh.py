@@ -18,7 +18,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticklake.functions.numeric import cents, hundredths, round_half_away
+from ticklake.functions.numeric import hundredths, price_cents, round_half_away
 from ticklake.functions.timeutil import MICROS_PER_HOUR, MICROS_PER_MINUTE
 from ticklake.operators import movers, quality, rolling
 from ticklake.operators.staging import stage
@@ -33,7 +33,7 @@ MARTS = ("moving_average", "volume_spikes", "top_gainers_losers")
 def rolling_marts(staged: DataFrame, *, width: int | None = None, factor: int = 2) -> DataFrame:
     """Both rolling marts' columns from one window pass over (symbol, time bucket)."""
     frames = {"s": 5 * MICROS_PER_MINUTE, "l": 15 * MICROS_PER_MINUTE, "h": MICROS_PER_HOUR}
-    values = {"cents": cents(F.col("price")), "vol": F.col("volume").cast("decimal(38,0)")}
+    values = {"cents": price_cents(F.col("price")), "vol": F.col("volume").cast("bigint")}
     framed = rolling.with_frame_sums(staged, frames, values, width=width)
     n = F.col("h_n").cast("decimal(38,0)")
     total = F.col("h_vol").cast("decimal(38,0)")
