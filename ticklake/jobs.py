@@ -222,6 +222,14 @@ def late_arrivals(spark: SparkSession, base: str) -> DataFrame:
     return ingest.late_arrivals(winners, LATE_LAG_SECONDS)
 
 
+def quarantine_summary(spark: SparkSession, base: str) -> DataFrame:
+    return ingest.quarantine_summary(_classified(spark, base))
+
+
+def watchlist_coverage_daily(spark: SparkSession, base: str) -> DataFrame:
+    return serving.watchlist_coverage_daily(_staged(spark, base), _accepted(spark, base))
+
+
 def ticks_by_month(spark: SparkSession, base: str) -> DataFrame:
     return ingest.ticks_by_month(ingest.ingest(_messages(spark, base), _raw(spark, base), F.current_timestamp()))
 

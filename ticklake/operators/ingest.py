@@ -261,3 +261,13 @@ def late_arrivals(winners: DataFrame, lag_seconds: int = 3600) -> DataFrame:
     return winners.where(delay > F.lit(lag_seconds * 1_000_000)).select(
         "partition", "offset", "symbol", "event_timestamp", "kafka_timestamp",
         (delay / F.lit(1_000_000.0)).alias("arrival_delay_seconds"), "event_month")
+
+
+def quarantine_summary(classified: DataFrame) -> DataFrame:
+    """Rejected records per reason and UTC day of broker time, with the offset range they span."""
+    from ticklake.functions.timeutil import utc_date
+
+    rejected = classified.where(F.col("reason").isNotNull())
+    return rejected.groupBy(utc_date(F.col("kafka_timestamp")).alias("day"), "partition", "reason").agg(
+        F.count(F.lit(1)).alias("records"), F.min("offset").alias("first_offset"),
+        F.max("offset").alias("last_offset"))

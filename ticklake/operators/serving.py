@@ -98,3 +98,19 @@ def symbol_options(staged: DataFrame) -> DataFrame:
 def tick_count(raw: DataFrame) -> DataFrame:
     """Number of stored ticks, all months included."""
     return raw.agg(F.count(F.lit(1)).alias("ticks"))
+
+
+def watchlist_coverage_daily(staged: DataFrame, symbols: list[str]) -> DataFrame:
+    """Ticks per UTC day for every watched symbol, 0 on a tick day the symbol missed.
+
+    The days are those holding any staged tick (one row per calendar day); each
+    day is expanded to the bounded watchlist and left-joined with the per-day
+    counts of the watched symbols.
+    """
+    day = utc_date(F.col("event_timestamp"))
+    days = staged.select(day.alias("day")).distinct()
+    expected = days.select("day", F.explode(F.array(*[F.lit(s) for s in symbols] or [F.lit(None)])).alias("symbol"))
+    counts = (staged.where(F.col("symbol").isin(list(symbols)))
+              .groupBy(day.alias("day"), "symbol").agg(F.count(F.lit(1)).alias("ticks")))
+    return (expected.where(F.col("symbol").isNotNull()).join(counts, ["day", "symbol"], "left")
+            .select("day", "symbol", F.coalesce("ticks", F.lit(0)).cast("bigint").alias("ticks")))
