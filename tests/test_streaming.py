@@ -91,8 +91,7 @@ def test_restart_crash_and_replay(setup):
     after = dict(rows(load.ticks(), ["id", "ingested_at"]))
     assert all(after[i] == t for i, t in before.items())
     # Replay of the whole topic from the earliest offset with a new checkpoint.
-    replay = StreamIngest(setup["spark"], load.table, f"{setup['work']}/restart/replay")
-    replay.ledger, replay.quarantine = load.ledger, load.quarantine
+    replay = StreamIngest(setup["spark"], load.table, load.work, checkpoint=f"{setup['work']}/restart/replay")
     replay.run_available(setup["source"], max_files_per_trigger=2)
     assert rows(load.ticks()) == setup["table"]
     assert rows(load.quarantined(), ["partition", "offset", "reason", "value"]) == setup["rejects"]

@@ -356,8 +356,7 @@ def ingest_restart_replay(spark: SparkSession, base: str) -> DataFrame:
     source = table_path(base, "tick_messages")
     load.run_available(source)
     load.run_available(source)
-    replay = StreamIngest(spark, load.table, load.work.replace("/stream", "/replay"))
-    replay.ledger, replay.quarantine = load.ledger, load.quarantine
+    replay = StreamIngest(spark, load.table, load.work, checkpoint=f"{load.work}/replay-checkpoint")
     replay.run_available(source)
     return load.ticks()
 
