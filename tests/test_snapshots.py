@@ -91,3 +91,12 @@ def test_staging_keeps_every_row(spark):
                         (3, "kvra ", 3, 1, "2024-01-01 10:00:01")])
     got = sorted((r.id, r.symbol) for r in stage(raw).collect())
     assert got == [(1, "KVRA"), (2, "KVRA"), (3, "KVRA")]
+
+
+def test_flat_single_ticker_frame(spark):
+    frame = spark.createDataFrame(
+        [(1, FETCHED, FETCHED, 1.0, 2.0, 0.5, 1.5, 1.5, 10.0)],
+        "fetch_id bigint, fetched_at timestamp, bar_timestamp timestamp, open double, high double, low double, "
+        "close double, adj_close double, volume double")
+    got = snapshots.wide_bars_to_long(frame, symbol="AAA").collect()
+    assert [(r.symbol, r.close, r.volume) for r in got] == [("AAA", 1.5, 10.0)]

@@ -57,13 +57,20 @@ def bars_for_day(bars: DataFrame, day) -> DataFrame:
     return distinct_bars(day_bars).select(*BAR_COLUMNS)
 
 
-def wide_bars_to_long(frames: DataFrame, tickers: list[str] | None = None) -> DataFrame:
+def wide_bars_to_long(frames: DataFrame, tickers: list[str] | None = None, symbol: str | None = None) -> DataFrame:
     """One row per frame row and non-null ticker struct: the long bar of that symbol.
 
-    Ticker columns default to every struct column of the frame.
+    Ticker columns default to every struct column of the frame.  A flat
+    single-ticker frame (plain ``open`` ... ``volume`` columns, no ticker
+    structs) is accepted too, with its ticker given as ``symbol``.
     """
     if tickers is None:
         tickers = [f.name for f in frames.schema.fields if f.dataType.typeName() == "struct"]
+    if not tickers:
+        if symbol is None:
+            raise ValueError("a flat bar frame needs its symbol")
+        return frames.select("fetch_id", "fetched_at", F.lit(symbol).alias("symbol"), "bar_timestamp",
+                             *BAR_VALUE_FIELDS).select(*BAR_COLUMNS)
     entries = F.array(*[
         F.when(F.col(t).isNotNull(), F.struct(
             F.lit(t).alias("symbol"), *[F.col(f"{t}.{f}").alias(f) for f in BAR_VALUE_FIELDS]))
