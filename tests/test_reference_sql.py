@@ -20,3 +20,12 @@ def test_job_matches_reference_sql(spark, data_root, scale, name):
     assert df.columns == want_cols
     extra, missing, n_extra, n_missing = diff(spark_rows(df), duck_rows(con, SQL[name]))
     assert (n_extra, n_missing) == (0, 0), (extra, missing)
+
+
+ORDERED = ("price_series", "average_series", "movers_board", "spike_counts", "symbol_options")
+
+
+@pytest.mark.parametrize("name", ORDERED)
+def test_ordered_queries_keep_their_order(spark, data_root, name):
+    base = f"{data_root}/sf0.01"
+    assert spark_rows(getattr(jobs, name)(spark, base)) == duck_rows(duck(base), SQL[name])

@@ -37,11 +37,12 @@ def ticks_in_range(raw: DataFrame, start=None, end=None) -> DataFrame:
 
 
 def price_series(raw: DataFrame, start=None, end=None) -> DataFrame:
-    """``(time, metric = symbol, value = price)`` for every staged tick in range, ordered by time, metric."""
+    """``(time, metric = symbol, value = price)`` for every staged tick in range, ordered by time, metric
+    (then value, so repeated keys come out in a fixed order)."""
     return ticks_in_range(raw, start, end).select(
         F.col("event_timestamp").alias("time"), F.col("symbol").alias("metric"),
         F.col("price").cast("double").alias("value"),
-    ).orderBy("time", "metric")
+    ).orderBy("time", "metric", "value")
 
 
 SERIES_LABELS = (
@@ -56,10 +57,11 @@ def average_series(moving_average_mart: DataFrame, symbol: str, start=None, end=
     rows = in_range(moving_average_mart.where(F.col("symbol") == symbol), start, end)
     long = rows.select(
         F.col("event_timestamp").alias("time"),
-        F.inline(F.array(*[F.struct(F.lit(label).alias("metric"), F.col(col).cast("double").alias("value"))
-                           for label, col in SERIES_LABELS])),
+        F.inline(F.array(*[F.struct(F.lit(i).alias("_series"), F.lit(label).alias("metric"),
+                                    F.col(col).cast("double").alias("value"))
+                           for i, (label, col) in enumerate(SERIES_LABELS)])),
     )
-    return long.orderBy("time")
+    return long.orderBy("time", "_series").drop("_series")
 
 
 def movers_board(movers_mart: DataFrame) -> DataFrame:
