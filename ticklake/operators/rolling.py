@@ -141,10 +141,13 @@ def _running(ticks, frames, values, key, time, width):
     t = micros(F.col(time))
     bucket, needed_next = _placement(t, width, longest)
     row = F.struct(*[F.col(c) for c in ticks.columns])
+    row_type = ticks.select(row.alias("r")).schema["r"].dataType.simpleString()
     labels = list(frames)
     names = list(values)
     zero_n = F.lit(0).cast("bigint")
 
+    # Per tick: its own event (carrying the row), one expiry per frame inside its bucket, and, when
+    # the next bucket's frames reach back to it, a context copy there with its expiries.
     def event(bkt: Column, at: Column, own: bool, payload: Column | None, sign: int, only: str | None) -> Column:
         fields = [bkt.alias(_BUCKET), at.alias(_T), F.lit(own).alias(_OWN),
                   (payload if payload is not None else F.lit(None).cast(row_type)).alias("_row")]
@@ -156,7 +159,6 @@ def _running(ticks, frames, values, key, time, width):
                 fields.append((v * F.lit(sign) if active else v * F.lit(0)).alias(f"_c_{label}_{name}"))
         return F.struct(*fields)
 
-    row_type = ticks.select(row.alias("r")).schema["r"].dataType.simpleString()
     events = [event(bucket, t, True, row, 1, None)]
     for label, length in frames.items():
         expiry = t + F.lit(int(length) + 1)
