@@ -71,3 +71,22 @@ def test_bucketed_frames_equal_plain_window(spark):
         frame = [pv for _, ps, pv, pt in parsed if ps == s and t - hour <= pt <= t]
         assert whole[i]["frame_ticks"] == len(frame)
         assert whole[i]["frame_volume"] == sum(frame)
+
+
+def test_running_sums_equal_sliding_frames_on_dense_ticks(spark):
+    from pyspark.sql import functions as F
+
+    # Made-up dense ticks: two symbols, one tick per second for an hour, with repeated instants.
+    dense = spark.range(7200).select(
+        F.col("id"), F.when(F.col("id") % 2 == 0, "A").otherwise("B").alias("symbol"),
+        (F.lit(100) + (F.col("id") % 97) / 100).cast("decimal(10,2)").alias("price"),
+        (F.col("id") % 50 - 5).alias("volume"),
+        F.timestamp_micros(F.lit(1_700_000_000_000_000) + (F.col("id") / 3).cast("long") * 1_000_000)
+        .alias("event_timestamp"))
+    frames = {"s": 5 * 60 * 1_000_000, "l": 15 * 60 * 1_000_000}
+    values = {"c": (F.col("price") * 100).cast("bigint"), "v": F.col("volume")}
+    for width in (15 * 60 * 1_000_000, 10**14):
+        running = rolling.with_frame_sums(dense, frames, values, width=width, method="running")
+        sliding = rolling.with_frame_sums(dense, frames, values, width=width, method="sliding")
+        assert running.columns == sliding.columns
+        assert running.exceptAll(sliding).count() == 0 and sliding.exceptAll(running).count() == 0
