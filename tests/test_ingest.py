@@ -108,3 +108,22 @@ def test_load_matches_oracle(spark, data_root, scale):
     assert sorted(status) == sorted(from_labels)
     for s in status:
         assert s.messages == s.stored + s.duplicate + s.rejected
+
+
+def test_results_ignore_input_order_and_partitioning(spark, data_root):
+    from ticklake.operators import rolling
+    from ticklake.operators.staging import stage
+
+    base = f"{data_root}/odd"
+    msgs = read_named(spark, base, "tick_messages")
+    raw = read_named(spark, base, "raw_ticks")
+    shuffled = msgs.orderBy(F.rand(3)).repartition(7)
+
+    def keyed(m):
+        winners = ingest.resolve(ingest.classify(m), raw)
+        return sorted(tuple(r) for r in winners.select("symbol", "event_timestamp", "partition", "offset").collect())
+
+    assert keyed(msgs) == keyed(shuffled)
+    ma = rolling.moving_averages(stage(raw))
+    ma_shuffled = rolling.moving_averages(stage(raw.orderBy(F.rand(5)).repartition(5)))
+    assert ma.exceptAll(ma_shuffled).count() == 0 and ma_shuffled.exceptAll(ma).count() == 0
