@@ -60,3 +60,17 @@ def test_failed_refresh_keeps_previous_marts(spark):
         refresh.refresh_marts(spark, bad, root, "2024-01-01T12:00:00Z")
     assert sinks.read_text(spark, f"{root}/{sinks.POINTER}") == before
     assert refresh.read_mart(spark, root, "moving_average").count() == 1
+
+
+def test_mart_freshness(spark):
+    root = tempfile.mkdtemp(prefix="ticklake-marts-")
+    raw = spark.createDataFrame([(1, "AAPL", D("10.00"), 5, T, T, "2024_01"),
+                                 (2, "AAPL", D("11.00"), 5, T + dt.timedelta(minutes=1), T, "2024_01")],
+                                schemas.RAW_TICKS)
+    refresh.refresh_marts(spark, raw, root, "2024-01-01T12:00:00Z")
+    got = {r.mart: r for r in refresh.mart_freshness(spark, root).collect()}
+    assert {m: got[m].rows for m in got} == {"moving_average": 2, "volume_spikes": 2, "top_gainers_losers": 1}
+    newest = (T + dt.timedelta(minutes=1)).replace(tzinfo=None)
+    assert got["moving_average"].newest_event_at == newest
+    lag = (got["moving_average"].refreshed_at - newest).total_seconds()
+    assert abs(got["moving_average"].lag_seconds - lag) < 1e-6 and lag > 0

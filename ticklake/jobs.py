@@ -256,6 +256,13 @@ def refresh_marts(spark: SparkSession, base: str) -> DataFrame:
     return refresh.refresh_marts(spark, _raw(spark, base), f"{run}/marts", AS_OF)
 
 
+def mart_freshness(spark: SparkSession, base: str) -> DataFrame:
+    """Refresh the marts from the stored ticks, then report how fresh each published mart is."""
+    run = new_run_dir(spark, "mart_freshness")
+    refresh.refresh_marts(spark, _raw(spark, base), f"{run}/marts", AS_OF)
+    return refresh.mart_freshness(spark, f"{run}/marts")
+
+
 def full_refresh_run(spark: SparkSession, base: str) -> DataFrame:
     """The scheduled run's step report; failing checks are reported rather than raised here."""
     run = new_run_dir(spark, "full_refresh_run")

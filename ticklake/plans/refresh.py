@@ -90,6 +90,35 @@ def read_mart(spark: SparkSession, marts_root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{marts_root}/{version.strip()}/{name}")
 
 
+MART_TIME_COLUMNS = {"moving_average": "event_timestamp", "volume_spikes": "event_timestamp",
+                     "top_gainers_losers": "latest_timestamp"}
+
+
+def mart_freshness(spark: SparkSession, marts_root: str) -> DataFrame:
+    """Per published mart: version, rows, newest tick time, refresh time and the lag between them.
+
+    The refresh time is the UTC stamp in the version name; each mart costs one
+    small aggregate.
+    """
+    version = (sinks.read_text(spark, f"{marts_root}/{sinks.POINTER}") or "").strip()
+    if not version:
+        raise FileNotFoundError(f"no marts published under {marts_root}")
+    refreshed = _dt.datetime.strptime(version[2:].split("-")[0], "%Y%m%dT%H%M%S%f").replace(tzinfo=_dt.timezone.utc)
+    parts = []
+    for name in MARTS:
+        mart = spark.read.parquet(f"{marts_root}/{version}/{name}")
+        parts.append(mart.agg(F.lit(name).alias("mart"), F.lit(version).alias("version"),
+                              F.count(F.lit(1)).alias("rows"),
+                              F.max(MART_TIME_COLUMNS[name]).alias("newest_event_at")))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    refreshed_at = F.lit(refreshed.strftime("%Y-%m-%dT%H:%M:%S.%fZ")).cast("timestamp")
+    lag = (F.unix_micros(refreshed_at) - F.unix_micros(F.col("newest_event_at"))) / F.lit(1_000_000.0)
+    return out.select("mart", "version", "rows", "newest_event_at", refreshed_at.alias("refreshed_at"),
+                      lag.alias("lag_seconds"))
+
+
 class QualityCheckFailed(RuntimeError):
     """The full run's checks found failures (the marts were already replaced)."""
 
