@@ -155,3 +155,30 @@ def test_stream_snapshots_emit_each_fetch_once(spark, data_root):
     publisher.run_available(f"{work}/arrivals", max_files_per_trigger=1)
     want = snapshots.quote_messages(snapshots.quote_snapshots(bars, symbols))
     assert rows(publisher.messages(), ["fetch_id", "key", "value"]) == rows(want, ["fetch_id", "key", "value"])
+
+
+def test_scheduled_refresh_survives_a_failed_cycle():
+    from ticklake.streaming.ingest import refresh_on_schedule
+
+    class Query:
+        """Stands in for a streaming query that stays active for three waits."""
+
+        def __init__(self):
+            self.waits = 0
+
+        @property
+        def isActive(self):
+            return self.waits < 3
+
+        def awaitTermination(self, seconds):
+            self.waits += 1
+
+    calls = []
+
+    def refresh():
+        calls.append(len(calls))
+        if len(calls) == 1:
+            raise RuntimeError("refresh failed")
+
+    done = refresh_on_schedule(Query(), refresh, 0.01)
+    assert len(calls) == 3 and done == 2
