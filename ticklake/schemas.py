@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    BooleanType,
     DecimalType,
     DoubleType,
     IntegerType,
@@ -77,14 +76,3 @@ OUTCOMES = StructType([
     StructField("symbol", StringType()),
     StructField("event_timestamp", TimestampType()),
 ])
-
-__all__ = [
-    "BooleanType",
-    "TICK_MESSAGES",
-    "RAW_TICKS",
-    "MINUTE_BARS",
-    "WATCHLISTS",
-    "QUOTE_MESSAGES",
-    "REJECTS",
-    "OUTCOMES",
-]
