@@ -46,9 +46,7 @@ def write_archive(pages: DataFrame, path: str, date: str, least_bytes: int = 0)
         F.lit("\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "),
         (F.length(http) + F.when(revisit, 0).otherwise(F.col("length"))).cast("string"), F.lit("\r\n\r\n"), http)
     known.select("digest", header.alias("header")).write.parquet(f"{path}/headers")
-    owners = firsts.select(F.col("digest").alias("owned"), F.col("first_id"))
-    (pages.select("page_id", payload.alias("payload")).join(owners, F.col("page_id").eqNullSafe(F.col("first_id")))
-     .where(F.sha2("payload", 256) == F.col("owned")).select(F.col("owned").alias("digest"), "payload")
+    (pages.select(F.sha2(payload, 256).alias("digest"), payload.alias("payload"))
      .dropDuplicates(["digest"]).write.parquet(f"{path}/payloads"))
 
 
