@@ -32,7 +32,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, usable:
                  .orderBy(F.xxhash64("sample_id"), "sample_id").limit(per_class))
         chosen = drawn if chosen is None else chosen.unionAll(drawn)
     # at most 2 * per_class rows of two numbers, whatever the size of the tables
-    return (documents.join(F.broadcast(chosen), F.col("doc_id") == F.col("sample_id"))
+    return (documents.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("sample_id"))
             .groupBy("sample_id", "label").agg(F.min("text").alias("text")).select("label", "text"))
 
 

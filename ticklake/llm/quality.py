@@ -24,15 +24,15 @@ def train_quality(documents: DataFrame, labels: DataFrame, usable: Column, per_c
     return FtrlLogistic(1 << BITS, alpha=0.5).fit(rows, updates=6000)
 
 
-def score_quality(documents: DataFrame, weights: np.ndarray, column: str = "score") -> DataFrame:
-    """Add the probability that a whole text is of good quality. Null and empty texts get the intercept's score."""
-    return documents.withColumn(column, score_column(documents.sparkSession, F.col("text"), weights, lambda: word_ngrams))
+def quality_column(documents: DataFrame, weights: np.ndarray) -> Column:
+    """Probability that a whole text is of good quality. Null and empty texts get the intercept's score."""
+    return score_column(documents.sparkSession, F.col("text"), weights, lambda: word_ngrams)
 
 
 def quality_scores(documents: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
     """``doc_id, held_out, score, predicted`` of every document; one fold in five is never learnt from."""
     weights = train_quality(documents, labels, learnable(F.col("sample_id"), 5, 0))
-    return score_quality(documents.select("doc_id", "text"), weights).select(
+    return documents.select("doc_id", quality_column(documents, weights).alias("score")).select(
         "doc_id", (~learnable(F.col("doc_id"), 5, 0)).alias("held_out"), "score",
         (F.col("score") >= threshold).cast("int").alias("predicted"))
 
@@ -40,5 +40,4 @@ def quality_scores(documents: DataFrame, labels: DataFrame, threshold: float = 0
 def keep_good_documents(documents: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
     """Drop the documents that score below ``threshold``; columns stay as they are."""
     weights = train_quality(documents, labels, learnable(F.col("sample_id"), 5, 0))
-    kept = documents.withColumn("quality_score_", score_column(documents.sparkSession, F.col("text"), weights, lambda: word_ngrams))
-    return kept.where(F.col("quality_score_") >= threshold).drop("quality_score_")
+    return documents.where(quality_column(documents, weights) >= threshold)

@@ -108,8 +108,8 @@ def _spans(text: Column, rule: Rule, order: int) -> Column:
     return F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("found")), step, lambda acc: acc["found"])
 
 
-def find_secrets(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """Add ``secrets`` to every document: an array of ``start, rank, stop, kind`` by start, then by the rules' order.
+def find_secrets(documents: DataFrame, rules: Sequence[Rule] = RULES, column: str = "secrets") -> DataFrame:
+    """Add ``column`` to every document: an array of ``start, rank, stop, kind`` by start, then by the rules' order.
 
     Matches of a rule are leftmost and don't overlap; places count code points,
     ``stop`` is exclusive. Rules whose pattern has mandatory trigrams are
@@ -119,14 +119,14 @@ def find_secrets(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFra
     """
     found, scanned = candidates(documents, rules)
     order = {rule.kind: i for i, rule in enumerate(rules)}
-    text, rows, kinds = F.coalesce("text", F.lit("")), documents, F.array().cast("array<string>")
+    text, rows, kinds = F.coalesce(documents["text"], F.lit("")), documents, F.array().cast("array<string>")
     if found is not None:
         rows = documents.join(found, documents["doc_id"].eqNullSafe(found["found_id"]), "left")
-        kinds = F.coalesce("kinds", kinds)
+        kinds = F.coalesce(found["kinds"], kinds)
     none = F.array().cast("array<struct<start:int,rank:int,stop:int,kind:string>>")
     spans = [F.when(text.rlike(r.pattern) if r in scanned else F.array_contains(kinds, r.kind), _spans(text, r, order[r.kind])).otherwise(none)
              for r in rules]
-    return rows.select(*[documents[c] for c in documents.columns], F.array_sort(F.concat(*spans)).alias("secrets"))
+    return rows.select(*[documents[c] for c in documents.columns], F.array_sort(F.concat(*spans)).alias(column))
 
 
 def _written(spans: Column) -> Column:
@@ -149,9 +149,9 @@ def redact_secrets(documents: DataFrame, rules: Sequence[Rule] = RULES, mark: st
         return F.struct(F.greatest(acc["at"], s["stop"]).alias("at"), F.when(s["start"] < acc["at"], acc["out"]).otherwise(clear).alias("out"))
 
     rest = lambda acc: F.concat(acc["out"], F.substring(F.col("text"), acc["at"] + 1, F.char_length("text")))
-    clean = F.aggregate("secrets", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step, rest)
-    out = find_secrets(documents, rules).withColumn("text", F.when(F.size("secrets") > 0, clean).otherwise(F.col("text")))
+    clean = F.aggregate("secrets_found_", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step, rest)
+    out = find_secrets(documents, rules, "secrets_found_").withColumn("text", F.when(F.size("secrets_found_") > 0, clean).otherwise(F.col("text")))
     if "n_chars" in documents.columns:
         kind = documents.schema["n_chars"].dataType
-        out = out.withColumn("n_chars", F.when(F.size("secrets") > 0, F.char_length("text").cast(kind)).otherwise(F.col("n_chars")))
+        out = out.withColumn("n_chars", F.when(F.size("secrets_found_") > 0, F.char_length("text").cast(kind)).otherwise(F.col("n_chars")))
     return out.select(*documents.columns)

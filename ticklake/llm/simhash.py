@@ -88,7 +88,11 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = 3, max_distance:
 
 
 def keep_one_of_each(documents: DataFrame, shingle: int = 3, max_distance: int = 2) -> DataFrame:
-    """One document of each group of near-duplicates: that with the smallest id. Columns stay as they are."""
+    """One document of each group of near-duplicates: that with the smallest id. Columns stay as they are.
+
+    Rows that share the id of a kept document stay with it, and rows without an
+    id stay, since nothing tells them apart.
+    """
     groups = near_duplicate_groups(documents, shingle, max_distance)
-    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    return documents.join(kept, F.col("doc_id") == F.col("kept_id"), "left_semi")
+    dropped = staged(groups.where("doc_id <> component_id").select(F.col("doc_id").alias("dropped_id")).distinct(), "dropped-copies")
+    return documents.join(dropped, documents["doc_id"] == dropped["dropped_id"], "left_anti")
