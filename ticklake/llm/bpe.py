@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 #: How byte-level vocabularies of this family split text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters of an average and of the shortest chunk, and of the chunks that a worker remembers at most.
-CHUNK, SHORTEST, REMEMBERED = 2048, 256, 1 << 25
+CHUNK, SHORTEST, REMEMBERED = 2048, 256, 1 << 22
 _PIECE = 1 << 20
 _WINDOW = 32
 _STEP = np.uint64(0xD6E8FEB86659FD93)
@@ -78,7 +78,7 @@ class ChunkEncoder:
 
     def _chunk(self, chunk: str) -> tuple[int, int, np.ndarray]:
         """First and last joint of a chunk, and the ids of what lies between: these are the same in every text."""
-        if (known := self.seen.get(chunk)) is None:
+        if (known := self.seen.pop(chunk, None)) is None:
             first = _JOINT.search(chunk)
             joints = [0, 0]
             if first:
@@ -89,11 +89,12 @@ class ChunkEncoder:
                     width *= 8
                 joints = [first.start(), last.start()]
             known = (*joints, self._plain(chunk[joints[0]:joints[1]]))
-            if self.held > REMEMBERED:
-                self.seen.clear()
-                self.held = 0
-            self.seen[chunk] = known
             self.held += len(chunk)
+        self.seen[chunk] = known  # at the end: chunks that no text has used for longest go first
+        while self.held > REMEMBERED:
+            oldest = next(iter(self.seen))
+            del self.seen[oldest]
+            self.held -= len(oldest)
         return known
 
     def __call__(self, text: str) -> np.ndarray:
@@ -126,19 +127,20 @@ def _worker_encoder(definition: str) -> ChunkEncoder:
 
 
 def encode_documents(documents: DataFrame, vocabulary: str) -> DataFrame:
-    """Add ``ids`` to every document: its whole text's tokens as little-endian 32-bit numbers.
+    """Add ``tokens`` to every document: ``ids``, its whole text's tokens as little-endian 32-bit numbers, and ``decoded``, what they decode to.
 
     ``vocabulary`` is the path of a byte-level vocabulary in JSON, read where
     the job is started. Null and empty texts have no tokens.
     """
     shared = _shared_vocabulary(documents.sparkSession, vocabulary)
 
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = _worker_encoder(shared.value)
         for texts in batches:
-            yield pd.Series([encoder(text or "").tobytes() for text in texts], dtype=object)
+            coded = [encoder(text or "") for text in texts]
+            yield pd.DataFrame({"ids": [ids.tobytes() for ids in coded], "decoded": [encoder.decode(ids) for ids in coded]}, dtype=object)
 
-    return documents.withColumn("ids", F.pandas_udf(encode, "binary")("text"))
+    return documents.withColumn("tokens", F.pandas_udf(encode, "ids binary, decoded string")("text"))
 
 
 def decode_tokens(tokens: DataFrame, vocabulary: str) -> DataFrame:
@@ -160,19 +162,19 @@ def _shared_vocabulary(spark: SparkSession, path: str) -> Broadcast:
 
 
 def token_count() -> Column:
-    """Number of tokens in ``ids``."""
-    return F.floor(F.octet_length("ids") / 4).cast("long")
+    """Number of tokens in ``tokens``."""
+    return F.floor(F.octet_length("tokens.ids") / 4).cast("long")
 
 
 def token_digests(documents: DataFrame, vocabulary: str) -> DataFrame:
     """``doc_id, n_tokens, ids_sha256, decoded_sha256``: what encoding and decoding every document gave."""
-    coded = decode_tokens(encode_documents(documents.select("doc_id", "text"), vocabulary), vocabulary)
-    return coded.select("doc_id", token_count().alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-                        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+    return encode_documents(documents.select("doc_id", "text"), vocabulary).select(
+        "doc_id", token_count().alias("n_tokens"), F.sha2("tokens.ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("tokens.decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
 def tokenized_corpus(documents: DataFrame, vocabulary: str) -> DataFrame:
     """``doc_id, lang, source, n_tokens, ids`` and ``intact``, which tells whether the ids decode to the text again."""
-    coded = decode_tokens(encode_documents(documents, vocabulary), vocabulary)
-    return coded.select("doc_id", "lang", "source", token_count().alias("n_tokens"), "ids",
-                        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("intact"))
+    return encode_documents(documents.select("doc_id", "lang", "source", "text"), vocabulary).select(
+        "doc_id", "lang", "source", token_count().alias("n_tokens"), "tokens.ids",
+        (F.col("tokens.decoded") == F.coalesce("text", F.lit(""))).alias("intact"))
