@@ -6,7 +6,7 @@ import math
 import re
 from decimal import Decimal
 
-SHAPE = re.compile(r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,6}))?(Z|[+-]\d{2}:\d{2})?$")
+SHAPE = re.compile(r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,6}))?(Z|[+-]\d{2}:\d{2})?\Z")
 
 
 def parse_ts(s):
@@ -63,7 +63,7 @@ def classify(value):
     rounded = Decimal(f"{round(price, 2):.2f}") if abs(price) < 1e15 else None
     if rounded is None or abs(rounded) >= 100_000_000:
         return ("price_out_of_range", None, None, None, None, decoded)
-    return (None, symbol, rounded, int(volume), ts, decoded)
+    return (None, symbol, rounded, int(raw["volume"]), ts, decoded)
 
 
 def load(messages, stored_keys):

@@ -98,36 +98,31 @@ def test_restart_crash_and_replay(setup):
     assert sorted(tuple(r) for r in load.status().collect()) == setup["status"]
 
 
-def test_partly_written_batch_is_completed(setup):
-    spark = setup["spark"]
-    load = new_load(setup, "crash")
-    batch = spark.read.parquet(f"{setup['source']}/part-000.parquet")
-    load._stream_id = "crashed"
+@pytest.mark.parametrize("moment", ["before", "during", "after"])
+def test_crash_around_the_append_loses_nothing(setup, monkeypatch, moment):
+    """A crash near the append, then a replay of the whole topic with a new checkpoint, give what one run gives."""
+    load = new_load(setup, f"crash-{moment}")
     original = sinks.append_ticks
 
     def crash(rows_df, table):
-        original(rows_df.limit(100), table)
-        raise RuntimeError("lost executor during the write")
-
-    sinks.append_ticks = crash
-    try:
-        with pytest.raises(RuntimeError):
-            load.process_batch(batch, 0)
-    finally:
-        sinks.append_ticks = original
-    load.process_batch(batch, 0)
-    load.process_batch(batch, 0)
-    stored = load.status().collect()[0]
-    assert stored.messages == stored.stored + stored.duplicate + stored.rejected
-    ids = [r.id for r in load.ticks().select("id").collect()]
-    assert len(ids) == len(set(ids))
-    keys = load.ticks().groupBy("symbol", "event_timestamp").count().where("count > 1").count()
-    assert keys == 0
+        if moment != "before":
+            original(rows_df.limit(100) if moment == "during" else rows_df, table)
+        raise RuntimeError("lost the driver near the write")
+
+    monkeypatch.setattr(sinks, "append_ticks", crash)
+    with pytest.raises(Exception, match="lost the driver"):
+        load.run_available(setup["source"], max_files_per_trigger=1)
+    monkeypatch.setattr(sinks, "append_ticks", original)
+    replay = StreamIngest(setup["spark"], load.table, load.work, checkpoint=f"{load.work}/replay")
+    replay.run_available(setup["source"], max_files_per_trigger=1)
+    assert rows(load.ticks()) == setup["table"]
+    assert rows(load.quarantined(), ["partition", "offset", "reason", "value"]) == setup["rejects"]
+    assert sorted(tuple(r) for r in load.status().collect()) == setup["status"]
 
 
 def test_strict_mode_stops_without_writing(setup):
     load = new_load(setup, "strict", on_error="fail")
-    with pytest.raises(Exception):
+    with pytest.raises(Exception, match="invalid record at partition"):
         load.run_available(setup["source"], max_files_per_trigger=1)
     assert rows(load.ticks()) == rows(setup["raw"])
 

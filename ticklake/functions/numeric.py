@@ -42,8 +42,8 @@ def round_half_away(num: Column, den: Column) -> Column:
 
 
 def hundredths(units: Column, precision: int) -> Column:
-    """An integer count of hundredths as ``decimal(precision, 2)``."""
-    return (_int(units) * F.lit(0.01).cast("decimal(2,2)")).cast(f"decimal({precision},2)")
+    """An integer count of hundredths as ``decimal(precision, 2)``; null when it does not fit."""
+    return (_int(units) * F.lit(0.01).cast("decimal(2,2)")).try_cast(f"decimal({precision},2)")
 
 
 def cents(dec2: Column) -> Column:
@@ -69,5 +69,5 @@ def round_double_2(x: Column, limit: float = 1e15) -> Column:
 
 def truncate_to_long(x: Column) -> Column:
     """A finite double truncated toward zero; null when it does not fit a bigint."""
-    ok = x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(9.2e18))
+    ok = x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(2.0**63))
     return F.when(ok, x.try_cast("bigint"))

@@ -38,17 +38,10 @@ def watchlist(watchlists: DataFrame, name: str = "default") -> DataFrame:
     return parse_watchlists(watchlists.where(F.col("list_name") == name)).select("symbol")
 
 
-MAX_WATCHLIST_SYMBOLS = 10_000
+def watch_symbols(watchlists: DataFrame, name: str = "default") -> list[str]:
+    """The parsed symbols of one list, sorted.
 
-
-def watch_symbols(watchlists: DataFrame, name: str = "default", limit: int = MAX_WATCHLIST_SYMBOLS) -> list[str]:
-    """The parsed symbols of one list, sorted, as a bounded Python list.
-
-    A watchlist is configuration typed by people, so it is read once and used
-    as literals (partition filters, ``isin`` pushdown).  More than ``limit``
-    symbols is refused rather than shipped to every task.
+    A list is the text of one table cell, so it is read once and used as
+    literals (partition filters, ``isin`` pushdown).
     """
-    rows = watchlist(watchlists, name).limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"watchlist {name!r} has more than {limit} symbols")
-    return sorted(r.symbol for r in rows)
+    return sorted(r.symbol for r in watchlist(watchlists, name).collect())

@@ -14,8 +14,8 @@ MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 # Accepted wire timestamp: date, 'T', time, 1-6 fraction digits, then Z or
 # +HH:MM / -HH:MM; no offset means UTC.
-ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
-_HAS_OFFSET_PATTERN = r"(Z|[+-]\d{2}:\d{2})$"
+ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
+_HAS_OFFSET_PATTERN = r"(Z|[+-]\d{2}:\d{2})\z"
 
 
 def micros(ts: Column) -> Column:
@@ -24,8 +24,13 @@ def micros(ts: Column) -> Column:
 
 
 def utc_wall(ts: Column) -> Column:
-    """The UTC wall-clock time of an instant, as ``timestamp_ntz``."""
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
+    """The UTC wall-clock time of an instant, as ``timestamp_ntz``.
+
+    Counted from the epoch: a detour through the session zone would be an hour
+    off when its clocks change.
+    """
+    seconds = (micros(ts).cast("decimal(20,0)") / F.lit(MICROS_PER_SECOND)).cast("decimal(18,6)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
 
 
 def utc_month(ts: Column) -> Column:

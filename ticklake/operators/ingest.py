@@ -16,10 +16,12 @@ Rules for a record (one per distinct ``(partition, offset)``; copies count once)
   never drops a record.
 
 Decoding stays JVM-side: ``try_parse_json`` gives the JSON type of every
-field through ``schema_of_variant``.  Strict JSON has no ``NaN`` or
+field through ``schema_of_variant``.  The parser stops after the first value,
+so the text is parsed inside brackets, which shows anything that follows it.
+Of a field that repeats, the last one counts.  Strict JSON has no ``NaN`` or
 ``Infinity``; a value the strict parser rejects is parsed once more with
-those bare tokens wrapped as marked strings, so they read back as non-finite
-numbers instead of making the record malformed.
+those bare tokens, where they stand outside strings, wrapped as marked strings,
+so they read back as non-finite numbers instead of making the record malformed.
 
 Resolution is a single aggregate: stored keys and candidate records are
 unioned and reduced with ``min(struct(source, partition, offset, ...))`` per
@@ -45,10 +47,14 @@ FIELDS = ("symbol", "price", "volume", "timestamp")
 REASONS = ("malformed", "missing_field", "bad_type", "bad_number", "bad_timestamp", "symbol_too_long",
            "price_out_of_range")
 
-_NONFINITE_TOKEN = r"([:\[,]\s*)(-?(?:NaN|Infinity))(?=\s*[,}\]])"
+# A whole string, or a bare token outside of any.
+_STRING_OR_TOKEN = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|(?<![\w.+-])(NaN|-?Infinity)(?![\w.+-])'
 _MARK = "\u0000"
 _NUMERIC_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
+# Whole numbers are read as such: a double would change those above 2^53.
+_WHOLE_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\(\d+,0\))$"
+
 
 def distinct_records(messages: DataFrame) -> DataFrame:
     """One row per ``(partition, offset)``; repeated deliveries of a record are identical."""
@@ -68,6 +74,24 @@ def _number(fv: Column, ftype: Column, text: Column) -> Column:
     return F.when(ftype.rlike(_NUMERIC_TYPE), F.try_variant_get(fv, "$", "double")).when(ftype == "STRING", marked)
 
 
+def _single_value(text: Column) -> Column:
+    """The one JSON value that a whole text is, as a variant; null for anything else.
+
+    Brackets around the text must close right after its first value. A text
+    with a bracket of its own could close them early, so it must also fit in
+    braces.
+    """
+    items = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
+    braced = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    return F.when((F.size(items) == 1) & (~text.contains("]") | braced), items[0])
+
+
+def _with_marked_tokens(text: Column) -> Column:
+    """Write bare ``NaN`` and ``Infinity`` as marked strings; control characters, never raw in JSON, tell them from strings."""
+    split = F.regexp_replace(text, _STRING_OR_TOKEN, "$1\u0001$2\u0001")
+    return F.regexp_replace(F.replace(split, F.lit("\u0001\u0001"), F.lit("")), "\u0001([^\u0001]*)\u0001", "\"\\\\u0000$1\"")
+
+
 def classify(messages: DataFrame) -> DataFrame:
     """Every distinct record with its decoded fields, coerced tick and first reject reason.
 
@@ -79,8 +103,8 @@ def classify(messages: DataFrame) -> DataFrame:
     """
     keep = ["partition", "offset", "kafka_timestamp", "value"]
     recs = distinct_records(messages).select(*keep)
-    strict = F.try_parse_json(F.col("value"))
-    lenient = F.try_parse_json(F.regexp_replace(F.col("value"), _NONFINITE_TOKEN, "$1\"\\\\u0000$2\""))
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    strict, lenient = _single_value(F.col("value")), _single_value(_with_marked_tokens(F.col("value")))
     # One cast gives the object test (null for arrays and scalars) and the four fields (null when absent).
     fields = F.try_variant_get(F.coalesce(strict, lenient), "$", _FIELDS_STRUCT)
     parsed = evaluate_once(recs, keep, _s=fields)
@@ -108,13 +132,14 @@ def classify(messages: DataFrame) -> DataFrame:
         timestamp_raw=as_string("timestamp"),
         price_raw=_number(f["price"], t["price"], x["price"]),
         volume_raw=_number(f["volume"], t["volume"], x["volume"]),
+        _whole=F.when(t["volume"].rlike(_WHOLE_TYPE), F.try_variant_get(f["volume"], "$", "bigint")),
     )
     raw_cols = ["is_object", "_missing", "symbol_raw", "timestamp_raw", "price_raw", "volume_raw"]
     coerced = evaluate_once(
-        decoded, keep + raw_cols,
+        decoded, keep + raw_cols + ["_whole"],
         _symbol=F.upper(F.col("symbol_raw")),
         _price18=round_double_2(F.col("price_raw")),
-        _volume=truncate_to_long(F.col("volume_raw")),
+        _volume=F.coalesce("_whole", truncate_to_long(F.col("volume_raw"))),
         _ts=parse_iso_instant(F.col("timestamp_raw")),
     )
     price, volume = F.col("price_raw"), F.col("volume_raw")

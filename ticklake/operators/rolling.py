@@ -201,12 +201,24 @@ def moving_averages(staged: DataFrame, short: int = 5 * MICROS_PER_MINUTE, long:
     )
 
 
+def volume_parts() -> dict[str, Column]:
+    """A volume's upper and lower 32 bits: their 64-bit sums can't overflow, whatever the volumes."""
+    volume = F.col("volume").cast("bigint")
+    return {"high": F.shiftright(volume, 32), "low": volume.bitwiseAND(F.lit(0xFFFFFFFF))}
+
+
+def joined_volume(frame: str) -> Column:
+    """Exact volume total of a frame from the sums of its ``volume_parts``."""
+    high, low = (F.col(f"{frame}_{part}").cast("decimal(28,0)") for part in ("high", "low"))
+    return (high * F.lit(1 << 32).cast("decimal(10,0)") + low).cast("decimal(38,0)")
+
+
 def _volume_frames(staged: DataFrame, length: int, width: int | None) -> DataFrame:
-    framed = with_frame_sums(staged, {"h": length}, {"vol": F.col("volume").cast("bigint")}, width=width)
+    framed = with_frame_sums(staged, {"h": length}, volume_parts(), width=width)
     return framed.select(
         "id", "symbol", "event_timestamp", "price", "volume",
         F.col("h_n").cast("bigint").alias("frame_ticks"),
-        F.col("h_vol").cast("decimal(38,0)").alias("frame_volume"),
+        joined_volume("h").alias("frame_volume"),
     )
 
 
@@ -219,7 +231,7 @@ def trailing_volume_window(staged: DataFrame, length: int = MICROS_PER_HOUR, *,
         "id", "symbol", "event_timestamp", "frame_ticks", "frame_volume")
 
 
-def score_spikes(framed: DataFrame, factor: int | float | str = 2) -> DataFrame:
+def spike_columns(factor: int | float | str = 2) -> list[Column]:
     """Average volume, ratio and strict spike flag from a frame's exact total and count.
 
     ratio = volume / mean = volume * n / total, null when the mean is 0.  The
@@ -230,12 +242,16 @@ def score_spikes(framed: DataFrame, factor: int | float | str = 2) -> DataFrame:
     total = F.col("frame_volume")
     vol = F.col("volume").cast("decimal(38,0)")
     fac = F.lit(str(factor)).cast("decimal(20,6)")
-    return framed.select(
-        "id", "symbol", "event_timestamp", "price", "volume",
+    return [
         hundredths(round_half_away(total * 100, n), 21).alias("average_volume_last_hour"),
         hundredths(round_half_away(vol * n * 100, total), 21).alias("spike_ratio"),
         F.when(total == 0, F.lit(False)).otherwise(vol * n > fac * total).alias("is_volume_spike"),
-    )
+    ]
+
+
+def score_spikes(framed: DataFrame, factor: int | float | str = 2) -> DataFrame:
+    """Ticks with the columns of ``spike_columns``."""
+    return framed.select("id", "symbol", "event_timestamp", "price", "volume", *spike_columns(factor))
 
 
 def volume_spikes(staged: DataFrame, length: int = MICROS_PER_HOUR, factor: int | float | str = 2,

@@ -118,7 +118,7 @@ def last_positive_volume(bars: DataFrame) -> DataFrame:
 def _candidates(bars: DataFrame, symbols: list[str]) -> DataFrame:
     reduced = _reduce(watched_bars(bars, symbols))
     close = _value_or_null(F.col("latest.close"))
-    price = round_double_2(close).cast("decimal(10,2)")
+    price = round_double_2(close).try_cast("decimal(10,2)")
     reason = (F.when(F.col("latest").isNull(), F.lit("no_bars"))
               .when(price.isNull(), F.lit("no_price"))
               .when(F.col("positive").isNull(), F.lit("no_positive_volume")))

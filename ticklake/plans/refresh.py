@@ -33,18 +33,14 @@ MARTS = ("moving_average", "volume_spikes", "top_gainers_losers")
 def rolling_marts(staged: DataFrame, *, width: int | None = None, factor: int = 2) -> DataFrame:
     """Both rolling marts' columns from one window pass over (symbol, time bucket)."""
     frames = {"s": 5 * MICROS_PER_MINUTE, "l": 15 * MICROS_PER_MINUTE, "h": MICROS_PER_HOUR}
-    values = {"cents": price_cents(F.col("price")), "vol": F.col("volume").cast("bigint")}
+    values = {"cents": price_cents(F.col("price")), **rolling.volume_parts()}
     framed = rolling.with_frame_sums(staged, frames, values, width=width)
-    n = F.col("h_n").cast("decimal(38,0)")
-    total = F.col("h_vol").cast("decimal(38,0)")
-    vol = F.col("volume").cast("decimal(38,0)")
+    framed = framed.withColumns({"frame_ticks": F.col("h_n"), "frame_volume": rolling.joined_volume("h")})
     return framed.select(
         "id", "symbol", "event_timestamp", "price", "volume",
         hundredths(round_half_away(F.col("s_cents"), F.col("s_n")), 10).alias("moving_average_5m"),
         hundredths(round_half_away(F.col("l_cents"), F.col("l_n")), 10).alias("moving_average_15m"),
-        hundredths(round_half_away(total * 100, n), 21).alias("average_volume_last_hour"),
-        hundredths(round_half_away(vol * n * 100, total), 21).alias("spike_ratio"),
-        F.when(total == 0, F.lit(False)).otherwise(vol * n > F.lit(factor) * total).alias("is_volume_spike"),
+        *rolling.spike_columns(factor),
     )
 
 

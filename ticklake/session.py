@@ -9,6 +9,7 @@ timestamps a caller collects are shown in UTC as well.
 from __future__ import annotations
 
 import datetime as _dt
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -22,14 +23,17 @@ def ensure_utc(spark: SparkSession) -> None:
 def work_root(spark: SparkSession) -> str:
     """Shared folder for tables a job writes: the cluster's checkpoint folder.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder); when
-    neither is set it falls back to the SQL warehouse folder.
+    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder). When
+    neither is set, a local session uses its SQL warehouse folder; on a cluster
+    that could be one machine's disk, so the job stops.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
+    if not root and re.match(r"local(\[|$)", spark.sparkContext.master):
         root = spark.conf.get("spark.sql.warehouse.dir")
+    if not root:
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return root.rstrip("/")
 
 
