@@ -124,6 +124,7 @@ def repeat_to_mix(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), se
     """
     mixed = mix_documents(documents, weights, seed).groupBy("doc_id").agg(F.max("copies").alias("copies_"))
     mixed = staged(mixed.where("copies_ > 0").withColumnRenamed("doc_id", "mixed_id"), "mix-copies")
-    return (documents.join(mixed, documents["doc_id"].eqNullSafe(mixed["mixed_id"]))
+    # a row for nearly every document, so this join shuffles at any size
+    return (documents.join(mixed.hint("merge"), documents["doc_id"].eqNullSafe(mixed["mixed_id"]))
             .select(*[documents[c] for c in documents.columns], F.explode(F.sequence(F.lit(1), mixed["copies_"].cast("int"))).alias("copy_"))
             .drop("copy_"))
