@@ -5,18 +5,14 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from re import _constants as _ops
+from re import _parser
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticklake.llm.staging import staged
 
-try:
-    from re import _constants as _ops, _parser
-except ImportError:  # older Python
-    import sre_constants as _ops
-    import sre_parse as _parser
-
 
 @dataclass(frozen=True)
 class Rule:
