@@ -36,18 +36,17 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, usable:
             .groupBy("sample_id", "label").agg(F.min("text").alias("text")).select("label", "text"))
 
 
-def hashed_rows(sample: DataFrame, features: Callable[[str | None], tuple[np.ndarray, np.ndarray]]) -> list[tuple[np.ndarray, np.ndarray, int]]:
-    """Features of the sample's texts, computed on the executors: buckets, values and label of each."""
+def hashed_rows(sample: DataFrame, features: Callable[..., tuple[np.ndarray, np.ndarray]], column: str = "text") -> list[tuple[np.ndarray, np.ndarray, int]]:
+    """Features of the sample's texts (or another ``column``), computed on the executors: buckets, values and label of each."""
 
     def extract(batches):
         for batch in batches:
-            pairs = [features(text) for text in batch["text"]]
+            pairs = [features(value) for value in batch[column]]
             yield pd.DataFrame({"label": batch["label"], "buckets": [b.astype("<i4").tobytes() for b, _ in pairs],
                                 "parts": [v.astype("<f4").tobytes() for _, v in pairs]})
 
     rows = sample.mapInPandas(extract, "label int, buckets binary, parts binary").toPandas()
-    return [(np.frombuffer(b, "<i4").astype(np.int64), np.frombuffer(v, "<f4").astype(float), int(y))
-            for b, v, y in sorted(zip(rows["buckets"], rows["parts"], rows["label"]))]
+    return [(np.frombuffer(b, "<i4"), np.frombuffer(v, "<f4"), int(y)) for b, v, y in sorted(zip(rows["buckets"], rows["parts"], rows["label"]))]
 
 
 def score_column(spark: SparkSession, text: Column, weights: np.ndarray, features_maker: Callable[[], Callable]) -> Column:

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticklake.llm.classifiers import hashed_rows, labelled_sample, learnable, score_column
 from ticklake.llm.features import BITS, CharNgrams
 from ticklake.llm.linear import FtrlLogistic
+from ticklake.llm.staging import staged
 
 #: Labelled texts of each class that training reads at most.
 PER_CLASS = 1500
@@ -25,18 +29,33 @@ class _Presence:
         return buckets, np.ones(len(buckets))
 
 
-def log_count_ratios(rows: list[tuple[np.ndarray, np.ndarray, int]], size: int) -> np.ndarray:
+def distinct_ngrams(sample: DataFrame) -> DataFrame:
+    """``label`` and ``buckets`` of each text: the table cells of its distinct character n-grams."""
+
+    def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ngrams = CharNgrams()
+        for batch in batches:
+            yield pd.DataFrame({"label": batch["label"], "buckets": [ngrams(text).astype("i4") for text in batch["text"]]})
+
+    return sample.mapInPandas(extract, "label int, buckets array<int>")
+
+
+def log_count_ratios(ngrams: DataFrame) -> np.ndarray:
     """For each bucket, the log of how much more often texts of class 1 hold it than texts of class 0.
 
     Ratios are drawn towards 0 by two standard errors, so that an n-gram which
-    only a few texts hold says nothing.
+    only a few texts hold says nothing. Only the ratios that are left reach the
+    driver.
     """
-    held, texts = np.ones((2, size)), np.full(2, 2.0)
-    for buckets, _, label in rows:
-        held[label, buckets] += 1
-        texts[label] += 1
-    ratios = np.log(held[1] / texts[1]) - np.log(held[0] / texts[0])
-    return np.sign(ratios) * np.maximum(np.abs(ratios) - 2 * np.sqrt((1 / held).sum(axis=0)), 0)
+    texts = {row["label"]: row["count"] + 2 for row in ngrams.groupBy("label").count().collect()}
+    held = ngrams.select("label", F.explode("buckets").alias("bucket")).groupBy("bucket").agg(
+        (F.count_if(F.col("label") == 0) + 1).alias("clean"), (F.count_if(F.col("label") == 1) + 1).alias("toxic"))
+    ratio = F.log(F.col("toxic") / texts.get(1, 2)) - F.log(F.col("clean") / texts.get(0, 2))
+    sure = F.abs(ratio) - 2 * F.sqrt(1 / F.col("toxic") + 1 / F.col("clean"))
+    telling = held.where(sure > 0).select("bucket", (F.signum(ratio) * sure).alias("ratio")).toPandas()
+    ratios = np.zeros(1 << BITS)
+    ratios[telling["bucket"].to_numpy(dtype=np.int64)] = telling["ratio"]
+    return ratios
 
 
 def train_toxicity(documents: DataFrame, labels: DataFrame, usable: Column, per_class: int = PER_CLASS) -> np.ndarray:
@@ -45,12 +64,16 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, usable: Column, per_
     ``usable`` is a condition on ``sample_id``. Without any labelled text all
     weights are 0, and every score is one half.
     """
-    sample = labelled_sample(documents, labels, "toxic", usable, per_class)
-    extract = _Presence()
-    rows = hashed_rows(sample, lambda text: extract(text))
-    ratios = log_count_ratios(rows, 1 << BITS)
-    telling = [(buckets[ratios[buckets] != 0], label) for buckets, _, label in rows]
-    weights = FtrlLogistic(1 << BITS, alpha=0.1, l2=1.0).fit([(b, ratios[b], label) for b, label in telling], updates=6000)
+    ngrams = staged(distinct_ngrams(labelled_sample(documents, labels, "toxic", usable, per_class)), "toxicity-ngrams")
+    ratios = log_count_ratios(ngrams)
+    shared = documents.sparkSession.sparkContext.broadcast(ratios)  # one fixed-size table
+
+    def scaled(buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        buckets = np.asarray(buckets, dtype=np.int64)
+        values = shared.value[buckets]
+        return buckets[values != 0], values[values != 0]
+
+    weights = FtrlLogistic(1 << BITS, alpha=0.1, l2=1.0).fit(hashed_rows(ngrams, scaled, "buckets"), updates=6000)
     return np.append(weights[:-1] * ratios, weights[-1])
 
 
