@@ -12,14 +12,15 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticklake.operators import snapshots
 from ticklake.sources import sinks
 from ticklake.sources.messages import read_bar_stream
 
-OFFSET_BATCH_SHIFT = 40
+# monotonically_increasing_id: the task's number above these bits, the row's place in the task below.
+_PLACE_BITS = 33
 
 
 class StreamSnapshots:
@@ -45,16 +46,28 @@ class StreamSnapshots:
         bars = self.spark.read.parquet(landed)
         messages = snapshots.quote_messages(snapshots.quote_snapshots(bars, self.symbols))
         bounds = bars.agg(F.min("fetch_id").alias("lo"), F.max("fetch_id").alias("hi")).first()
+        next_offset = 0
         if bounds.lo is not None and sinks.path_exists(self.spark, self.topic):
-            emitted = self.spark.read.parquet(self.topic).where(
-                F.col("fetch_id").between(bounds.lo, bounds.hi)
-                & ~((F.col("stream") == self.stream_id()) & (F.col("batch") == batch_id))).select("fetch_id")
+            others = self.spark.read.parquet(self.topic).where(
+                ~((F.col("stream") == self.stream_id()) & (F.col("batch") == batch_id)))
+            last = others.agg(F.max("offset")).first()[0]
+            next_offset = 0 if last is None else last + 1
+            emitted = others.where(F.col("fetch_id").between(bounds.lo, bounds.hi)).select("fetch_id")
             messages = messages.join(emitted.distinct(), "fetch_id", "left_anti")
-        numbered = messages.orderBy("fetch_id", "key").select(
+        self._numbered(messages, next_offset, f"{self.work}/ordered/{self._key(batch_id)}").write.mode("overwrite").parquet(
+            f"{self.topic}/{self._key(batch_id)}")
+
+    def _numbered(self, messages: DataFrame, first: int, path: str) -> DataFrame:
+        """Messages by fetch and key with gapless offsets from ``first``; their order is written to ``path`` before it is counted."""
+        messages.orderBy("fetch_id", "key").select("fetch_id", "key", "value", F.monotonically_increasing_id().alias("place")).write.mode(
+            "overwrite").parquet(path)
+        ordered = self.spark.read.parquet(path).withColumn("task", F.shiftright("place", _PLACE_BITS))
+        before = F.sum("count").over(Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1))
+        # one row for each task of the sort
+        starts = ordered.groupBy("task").count().select("task", (F.coalesce(before, F.lit(0)) + first).alias("start"))
+        return ordered.join(F.broadcast(starts), "task").select(
             "fetch_id", "key", "value", F.lit(0).alias("partition"),
-            (F.lit(batch_id).cast("bigint") * F.lit(1 << OFFSET_BATCH_SHIFT)
-             + F.monotonically_increasing_id()).alias("offset"))
-        numbered.write.mode("overwrite").parquet(f"{self.topic}/{self._key(batch_id)}")
+            (F.col("start") + F.col("place").bitwiseAND((1 << _PLACE_BITS) - 1)).alias("offset"))
 
     def start(self, source: str, *, max_files_per_trigger: int | None = None, available_now: bool = False,
               processing_time: str | None = None):
