@@ -129,24 +129,23 @@ def top_movers_daily(staged: DataFrame, lookback: _dt.timedelta = DEFAULT_LOOKBA
     before_by_day = staged.groupBy("symbol", base_day.alias("d")).agg(F.max(pick).alias("before_day"))
     first = staged.groupBy("symbol").agg(F.min(_pick(ts, F.col("id"))).alias("earliest"),
                                          F.min(asof_day).alias("first_day"))
-    # The tick dates: at most one row per calendar day, so broadcasting them is bounded.
-    dates = staged.select(utc_date(ts).alias("d")).distinct()
-    last_date = dates.agg(F.max("d")).first()[0]
-    if last_date is None:
+    # The dates that hold ticks: at most one per calendar day.
+    dates = sorted(row.d for row in staged.select(utc_date(ts).alias("d")).distinct().collect())
+    if not dates:
         return _ranked(_changes(first.select("symbol", F.lit(None).cast("date").alias("d"), "earliest",
                                              F.col("earliest").alias("latest"), F.col("earliest").alias("before")),
                                 ["d", "symbol"]), ["d"]).select(F.col("d").alias("as_of_date"), *MOVER_COLUMNS)
-    # Every calendar day from the symbol's first as-of day to the last date: summaries can sit on
-    # days without ticks (a late tick is a baseline candidate from the next day on).
-    spans = first.select("symbol", "earliest",
-                         F.explode(F.sequence("first_day", F.lit(last_date))).alias("d"))
-    cells = spans.join(latest_by_day, ["symbol", "d"], "left").join(before_by_day, ["symbol", "d"], "left")
-    running = Window.partitionBy("symbol").orderBy("d").rowsBetween(Window.unboundedPreceding, 0)
+    # One row per symbol and tick date from the symbol's first day on. Summaries join them as rows of their
+    # own, since they can sit on days without ticks (a late tick is a baseline candidate from the next day on).
+    shown = first.select("symbol", "earliest", F.explode(
+        F.filter(F.array(*[F.lit(d) for d in dates]), lambda d: d >= F.col("first_day"))).alias("d"))
+    cells = (shown.unionByName(latest_by_day, allowMissingColumns=True).unionByName(before_by_day, allowMissingColumns=True))
+    running = Window.partitionBy("symbol").orderBy("d").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     carried = cells.select(
         "symbol", "d", "earliest",
         F.max("latest_day").over(running).alias("latest"),
         F.max("before_day").over(running).alias("before"),
-    ).join(F.broadcast(dates), "d", "left_semi")
+    ).where(F.col("earliest").isNotNull())
     changes = _changes(carried, ["d", "symbol"])
     ranked = _ranked(changes, ["d"]).where(F.col("rank") <= k)
     return ranked.select(F.col("d").alias("as_of_date"), *MOVER_COLUMNS)

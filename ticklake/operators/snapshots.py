@@ -92,10 +92,10 @@ def watched_bars(bars: DataFrame, symbols: list[str]) -> DataFrame:
 
 
 def _reduce(bars: DataFrame) -> DataFrame:
-    """Per (fetch_id, symbol): fetch time, latest non-empty bar and latest positive-volume bar."""
+    """Per (fetch_id, symbol): fetch time, latest non-empty bar and latest positive-volume bar; repeated bars change no maximum."""
     non_empty = ~is_empty_bar()
     positive = present(F.col("volume")) & (F.col("volume") > 0)
-    return distinct_bars(bars).groupBy("fetch_id", "symbol").agg(
+    return bars.groupBy("fetch_id", "symbol").agg(
         F.max("fetched_at").alias("fetched_at"),
         F.max(F.when(non_empty, F.struct("bar_timestamp", "close"))).alias("latest"),
         F.max(F.when(positive, F.struct("bar_timestamp", "volume"))).alias("positive"),
