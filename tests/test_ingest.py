@@ -1,6 +1,7 @@
 """Ingest rules against a plain-Python oracle, the worked cases and the load laws."""
 
 import datetime as dt
+import tempfile
 from decimal import Decimal as D
 
 import pytest
@@ -10,6 +11,7 @@ import brute_ingest
 from helpers import ticks
 from ticklake import schemas
 from ticklake.operators import ingest
+from ticklake.plans.load import load_messages
 from ticklake.sources.tables import read_named
 
 
@@ -127,3 +129,27 @@ def test_results_ignore_input_order_and_partitioning(spark, data_root):
     ma = rolling.moving_averages(stage(raw))
     ma_shuffled = rolling.moving_averages(stage(raw.orderBy(F.rand(5)).repartition(5)))
     assert ma.exceptAll(ma_shuffled).count() == 0 and ma_shuffled.exceptAll(ma).count() == 0
+
+
+def test_second_load_changes_nothing(spark):
+    work = tempfile.mkdtemp(prefix="ticklake-load-")
+    outputs = {name: f"{work}/{name}" for name in ("table", "quarantine", "status")}
+
+    def load():
+        load_messages(spark, messages(spark, CASE_D), outputs["table"], now(), quarantine=outputs["quarantine"], status=outputs["status"])
+        return {name: sorted(map(str, spark.read.parquet(path).collect())) for name, path in outputs.items()}
+
+    first = load()
+    assert {name: len(rows) for name, rows in first.items()} == {"table": 5, "quarantine": 5, "status": 1}
+    assert load() == first
+
+
+def test_arrival_delay_worked_case(spark):
+    hour = dt.datetime(2024, 2, 1, 10, tzinfo=dt.timezone.utc)
+    # partition, minutes past the hour that the record arrived, delay in seconds
+    arrivals = [(0, 5, 10.5), (0, 6, 20.0), (0, 7, 20.0), (0, 8, 7200.0), (0, 61, -3.0), (1, 59, 3600.0)]
+    rows = [(p, hour + dt.timedelta(minutes=m), hour + dt.timedelta(minutes=m) - dt.timedelta(seconds=d)) for p, m, d in arrivals]
+    winners = spark.createDataFrame(rows, "partition int, kafka_timestamp timestamp, event_timestamp timestamp")
+    got = ingest.arrival_delay_by_hour(winners).withColumn("hour", F.unix_seconds("hour") - int(hour.timestamp()))
+    assert sorted(map(tuple, got.collect())) == [
+        (0, 0, 4, 1, 7200.0, 20.0), (0, 3600, 1, 0, -3.0, -3.0), (1, 0, 1, 0, 3600.0, 3600.0)]

@@ -150,6 +150,23 @@ def test_stream_snapshots_emit_each_fetch_once(spark, data_root):
     publisher.run_available(f"{work}/arrivals", max_files_per_trigger=1)
     want = snapshots.quote_messages(snapshots.quote_snapshots(bars, symbols))
     assert rows(publisher.messages(), ["fetch_id", "key", "value"]) == rows(want, ["fetch_id", "key", "value"])
+    offsets = sorted(r.offset for r in spark.read.parquet(publisher.topic).select("offset").collect())
+    assert offsets == list(range(want.count()))
+
+
+def test_message_offsets_have_no_gaps_over_many_sort_tasks(spark):
+    work = tempfile.mkdtemp(prefix="ticklake-offsets-")
+    messages = spark.range(1000).select(F.col("id").alias("fetch_id"), F.lit("KVRA").alias("key"), F.lit("{}").alias("value"))
+    shuffles, adaptive = "spark.sql.shuffle.partitions", "spark.sql.adaptive.enabled"
+    before = {name: spark.conf.get(name) for name in (shuffles, adaptive)}
+    spark.conf.set(shuffles, "150")
+    spark.conf.set(adaptive, "false")
+    try:
+        numbered = StreamSnapshots(spark, work, ["KVRA"])._numbered(messages, 7, f"{work}/ordered").collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert [r.offset for r in sorted(numbered, key=lambda r: r.fetch_id)] == list(range(7, 1007))
 
 
 def test_scheduled_refresh_survives_a_failed_cycle():

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +32,8 @@ UTC = _dt.timezone.utc
 AS_OF = _dt.datetime(2025, 3, 21, tzinfo=UTC)
 RANGE_START = _dt.datetime(2025, 2, 24, tzinfo=UTC)
 RANGE_END = _dt.datetime(2025, 3, 6, 23, 59, 59, 999999, tzinfo=UTC)
+#: The longest trailing frame of the marts: a range needs the ticks of one frame before it.
+LONGEST_FRAME = _dt.timedelta(hours=1)
 SERIES_SYMBOL = "KVRA"
 BACKFILL_MONTH = "2025_03"
 BARS_DAY = _dt.date(2025, 4, 3)
@@ -119,7 +122,8 @@ def ticks_in_range(spark: SparkSession, base: str) -> DataFrame:
 
 
 def average_series(spark: SparkSession, base: str) -> DataFrame:
-    mart = rolling.moving_averages(_staged(spark, base))
+    ticks = serving.ticks_in_range(_raw(spark, base), RANGE_START - LONGEST_FRAME, RANGE_END)
+    mart = rolling.moving_averages(ticks.where(F.col("symbol") == SERIES_SYMBOL))
     return serving.average_series(mart, SERIES_SYMBOL, RANGE_START, RANGE_END)
 
 
@@ -128,7 +132,8 @@ def movers_board(spark: SparkSession, base: str) -> DataFrame:
 
 
 def spike_counts(spark: SparkSession, base: str) -> DataFrame:
-    return serving.spike_counts(rolling.volume_spikes(_staged(spark, base)), RANGE_START, RANGE_END)
+    ticks = serving.ticks_in_range(_raw(spark, base), RANGE_START - LONGEST_FRAME, RANGE_END)
+    return serving.spike_counts(rolling.volume_spikes(ticks), RANGE_START, RANGE_END)
 
 
 def spike_counts_daily(spark: SparkSession, base: str) -> DataFrame:
@@ -222,6 +227,11 @@ def late_arrivals(spark: SparkSession, base: str) -> DataFrame:
     return ingest.late_arrivals(winners, LATE_LAG_SECONDS)
 
 
+def arrival_delay_by_hour(spark: SparkSession, base: str) -> DataFrame:
+    _, winners = _winners(spark, base)
+    return ingest.arrival_delay_by_hour(winners, LATE_LAG_SECONDS)
+
+
 def quarantine_summary(spark: SparkSession, base: str) -> DataFrame:
     return ingest.quarantine_summary(_classified(spark, base))
 
@@ -267,7 +277,7 @@ def full_refresh_run(spark: SparkSession, base: str) -> DataFrame:
     """The scheduled run's step report; failing checks are reported rather than raised here."""
     run = new_run_dir(spark, "full_refresh_run")
     return refresh.full_refresh_run(spark, _raw(spark, base), _accepted(spark, base), f"{run}/marts", AS_OF,
-                                    fail_on_check=False)
+                                    status=ingest_status(spark, base), fail_on_check=False)
 
 
 def ingest_and_refresh(spark: SparkSession, base: str) -> DataFrame:
@@ -277,7 +287,8 @@ def ingest_and_refresh(spark: SparkSession, base: str) -> DataFrame:
     loader.load_messages(spark, _messages(spark, base), table, lit_instant(now_utc()),
                          quarantine=f"{run}/quarantine", status=f"{run}/status")
     grown = sinks.read_tick_table(spark, table)
-    refresh.full_refresh_run(spark, grown, _accepted(spark, base), f"{run}/marts", AS_OF, fail_on_check=False)
+    refresh.full_refresh_run(spark, grown, _accepted(spark, base), f"{run}/marts", AS_OF,
+                             status=spark.read.parquet(f"{run}/status"), fail_on_check=False)
     return refresh.read_mart(spark, f"{run}/marts", "moving_average")
 
 
@@ -373,8 +384,10 @@ def ingest_fail_on_error(spark: SparkSession, base: str) -> DataFrame:
     load = _stream_load(spark, base, "ingest_fail_on_error", on_error="fail")
     try:
         load.run_available(table_path(base, "tick_messages"))
-    except Exception as exc:
-        refresh.log.warning("strict load stopped: %s", str(exc).splitlines()[0] if str(exc) else exc)
+    except StreamingQueryException as exc:
+        if loader.InvalidMessage.__name__ not in str(exc):
+            raise
+        refresh.log.warning("strict load stopped at an invalid record")
     return load.ticks()
 
 

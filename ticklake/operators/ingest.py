@@ -31,12 +31,12 @@ records in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticklake.functions.numeric import round_double_2, truncate_to_long
 from ticklake.functions.planning import evaluate_once
-from ticklake.functions.timeutil import micros, parse_iso_instant, utc_month
+from ticklake.functions.timeutil import MICROS_PER_HOUR, MICROS_PER_SECOND, micros, parse_iso_instant, utc_date, utc_month
 
 MAX_SYMBOL_LENGTH = 10
 PRICE_LIMIT = 100_000_000
@@ -56,11 +56,6 @@ _NUMERIC_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 _WHOLE_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\(\d+,0\))$"
 
 
-def distinct_records(messages: DataFrame) -> DataFrame:
-    """One row per ``(partition, offset)``; repeated deliveries of a record are identical."""
-    return messages.dropDuplicates(["partition", "offset"])
-
-
 _FIELDS_STRUCT = "struct<" + ", ".join(f"{n}: variant" for n in FIELDS) + ">"
 _MARKED = {_MARK + "NaN": float("nan"), _MARK + "Infinity": float("inf"), _MARK + "-Infinity": float("-inf")}
 
@@ -95,14 +90,16 @@ def _with_marked_tokens(text: Column) -> Column:
 def classify(messages: DataFrame) -> DataFrame:
     """Every distinct record with its decoded fields, coerced tick and first reject reason.
 
-    Columns: partition, offset, kafka_timestamp, value, is_object, the raw
+    Columns: partition, offset, kafka_timestamp, value (of rejected records
+    only), is_object, the raw
     ``symbol_raw``/``price_raw``/``volume_raw``/``timestamp_raw``, ``reason``
     (null when valid) and the coerced ``symbol``, ``price``, ``volume``,
     ``event_timestamp``.  Each step's results are evaluated once per record
     (see ``evaluate_once``), so later filters on ``reason`` do not re-parse.
+    Repeated deliveries of a record are identical and count once.
     """
     keep = ["partition", "offset", "kafka_timestamp", "value"]
-    recs = distinct_records(messages).select(*keep)
+    recs = messages.dropDuplicates(["partition", "offset"]).select(*keep)
     messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     strict, lenient = _single_value(F.col("value")), _single_value(_with_marked_tokens(F.col("value")))
     # One cast gives the object test (null for arrays and scalars) and the four fields (null when absent).
@@ -158,7 +155,7 @@ def classify(messages: DataFrame) -> DataFrame:
     checked = evaluate_once(coerced, keep + raw_cols + ["_symbol", "_price18", "_volume", "_ts"], reason=reason)
     ok = F.col("reason").isNull()
     return checked.select(
-        *keep, "is_object", "symbol_raw", "price_raw", "volume_raw", "timestamp_raw", "reason",
+        "partition", "offset", "kafka_timestamp", F.when(~ok, F.col("value")).alias("value"), "is_object", "symbol_raw", "price_raw", "volume_raw", "timestamp_raw", "reason",
         F.when(ok, F.col("_symbol")).alias("symbol"),
         F.when(ok, F.col("_price18")).cast("decimal(10,2)").alias("price"),
         F.when(ok, F.col("_volume")).alias("volume"),
@@ -288,10 +285,28 @@ def late_arrivals(winners: DataFrame, lag_seconds: int = 3600) -> DataFrame:
         (delay / F.lit(1_000_000.0)).alias("arrival_delay_seconds"), "event_month")
 
 
+def arrival_delay_by_hour(winners: DataFrame, lag_seconds: int = 3600) -> DataFrame:
+    """How late stored records arrive, per topic partition and UTC hour of broker time.
+
+    Equal delays are counted before the shuffle; the exact median is read off
+    their running count, so a busy hour is sorted and never held in memory.
+    """
+    arrived = micros(F.col("kafka_timestamp"))
+    hour = F.timestamp_micros(arrived - F.pmod(arrived, F.lit(MICROS_PER_HOUR)))
+    counted = winners.groupBy("partition", hour.alias("hour"), (arrived - micros(F.col("event_timestamp"))).alias("delay")).agg(
+        F.count(F.lit(1)).alias("n"))
+    group = Window.partitionBy("partition", "hour")
+    ranked = counted.select("*", F.sum("n").over(group).alias("total"), F.sum("n").over(group.orderBy("delay")).alias("up_to"))
+    middle = [F.min(F.when(F.col("up_to") * 2 >= F.col("total") + more, F.col("delay"))) for more in (0, 1)]
+    return ranked.groupBy("partition", "hour").agg(
+        F.sum("n").alias("ticks"),
+        F.sum(F.when(F.col("delay") > lag_seconds * MICROS_PER_SECOND, F.col("n")).otherwise(0)).alias("late_ticks"),
+        (F.max("delay") / MICROS_PER_SECOND).alias("max_delay_seconds"),
+        ((middle[0] + middle[1]) / 2 / MICROS_PER_SECOND).alias("median_delay_seconds"))
+
+
 def quarantine_summary(classified: DataFrame) -> DataFrame:
     """Rejected records per reason and UTC day of broker time, with the offset range they span."""
-    from ticklake.functions.timeutil import utc_date
-
     rejected = classified.where(F.col("reason").isNotNull())
     return rejected.groupBy(utc_date(F.col("kafka_timestamp")).alias("day"), "partition", "reason").agg(
         F.count(F.lit(1)).alias("records"), F.min("offset").alias("first_offset"),

@@ -4,8 +4,9 @@ The load classifies every distinct record once (persisted), reads only the
 stored month partitions that the valid records fall in (the month list is
 bounded by the calendar, so it is collected and pushed down as a partition
 filter), resolves first-write-wins per key, writes the quarantine and the
-per-record outcomes, and appends the new rows last.  Replaying the same
-records finds every key stored and appends nothing.
+ingest status, and appends the new rows last.  Both outputs have one folder
+per load, named by the records it read.  Replaying the same records leaves
+finished folders as they are and appends only what a crash kept back.
 """
 
 from __future__ import annotations
@@ -42,6 +43,18 @@ def stored_keys(spark: SparkSession, table: str, months: list[str]) -> DataFrame
         "symbol", "event_timestamp")
 
 
+def load_id(classified: DataFrame) -> str:
+    """Name of a load: the same records give the same name, in any order."""
+    row = classified.agg(F.count(F.lit(1)), F.sum(F.xxhash64("partition", "offset").cast("decimal(38,0)"))).first()
+    return f"{row[0]}_{row[1] or 0}"
+
+
+def _write_once(rows: DataFrame, folder: str) -> None:
+    """Write a folder unless an earlier run has finished it."""
+    if not sinks.path_exists(rows.sparkSession, f"{folder}/_SUCCESS"):
+        rows.write.mode("overwrite").parquet(folder)
+
+
 def load_messages(spark: SparkSession, messages: DataFrame, table: str, ingested_at: Column, *,
                   quarantine: str | None = None, status: str | None = None,
                   on_error: str = "quarantine") -> LoadResult:
@@ -63,10 +76,11 @@ def load_messages(spark: SparkSession, messages: DataFrame, table: str, ingested
         winners = ingest.resolve(classified, stored_keys(spark, table, months)).persist(
             StorageLevel.MEMORY_AND_DISK)
         try:
+            load = load_id(classified) if quarantine or status else None
             if quarantine:
-                rejects.write.mode("append").parquet(quarantine)
+                _write_once(rejects, f"{quarantine}/load={load}")
             if status:
-                ingest.ingest_status(classified, winners).write.mode("append").parquet(status)
+                _write_once(ingest.ingest_status(classified, winners), f"{status}/load={load}")
             sinks.append_ticks(ingest.new_tick_rows(winners, ingested_at), table)
         finally:
             winners.unpersist()

@@ -19,14 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklake.functions.numeric import hundredths, price_cents, round_half_away
-from ticklake.functions.timeutil import MICROS_PER_HOUR, MICROS_PER_MINUTE
+from ticklake.functions.timeutil import MICROS_PER_HOUR, MICROS_PER_MINUTE, as_instant, now_utc
 from ticklake.operators import movers, quality, rolling
 from ticklake.operators.staging import stage
 from ticklake.sources import sinks
 
 log = logging.getLogger(__name__)
 
-STAGING_VIEW = "stg_stock_prices"
+STAGING_VIEW = "staged_ticks"
 MARTS = ("moving_average", "volume_spikes", "top_gainers_losers")
 
 
@@ -145,14 +145,16 @@ def status_warnings(status: DataFrame | None, stale_after: _dt.timedelta | None
 
 
 def full_refresh_run(spark: SparkSession, ticks: DataFrame, accepted: list[str], marts_root: str, as_of=None, *,
-                     status: DataFrame | None = None, fail_on_check: bool = True) -> DataFrame:
+                     status: DataFrame | None = None, stale_after: _dt.timedelta = _dt.timedelta(days=1),
+                     fail_on_check: bool = True) -> DataFrame:
     """Status, refresh, then the seven checks; returns ``(step, status, failures)`` rows.
 
-    A poor ingest status only logs warnings.  The marts are replaced before
+    A poor ingest status, or one whose last event is older than ``stale_after``
+    at ``as_of``, only logs warnings.  The marts are replaced before
     the checks run; any failing check then raises ``QualityCheckFailed``
     unless ``fail_on_check`` is false.
     """
-    for warning in status_warnings(status):
+    for warning in status_warnings(status, stale_after, as_instant(as_of or now_utc())):
         log.warning("ingest status: %s", warning)
     refresh_marts(spark, ticks, marts_root, as_of)
     checks = quality.quality_report(spark.table(STAGING_VIEW), accepted).collect()
