@@ -61,3 +61,11 @@ def test_ties_at_one_instant_go_to_lowest_id(spark):
     latest = movers.latest_prices(s).collect()[0]
     base = movers.baseline_prices(s, AS_OF).collect()[0]
     assert (latest.id, base.id) == (5, 3)
+
+
+def test_daily_replay_with_a_far_off_date(spark):
+    rows = [(1, "AAPL", 10, 1, "2024-01-01 10:00:00"), (2, "AAPL", 12, 1, "2024-01-02 10:00:00"),
+            (3, "MSFT", 5, 1, "9000-01-01 10:00:00")]
+    got = movers.top_movers_daily(stage(ticks(spark, rows))).collect()
+    assert sorted((str(r.as_of_date), r.symbol) for r in got) == [
+        ("2024-01-01", "AAPL"), ("2024-01-02", "AAPL"), ("9000-01-01", "AAPL"), ("9000-01-01", "MSFT")]
