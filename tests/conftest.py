@@ -18,7 +18,7 @@ def spark():
         .getOrCreate()
     )
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", checkpoint)
+        session.sparkContext.setCheckpointDir(checkpoint)
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

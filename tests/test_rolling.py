@@ -1,6 +1,8 @@
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from helpers import rows_by, ticks
 from ticklake.operators import rolling
@@ -28,11 +30,11 @@ EXPECTED_A = {
 }
 
 
-@pytest.mark.parametrize("width", [None, 15 * 60 * 1_000_000, 3600 * 1_000_000, 7 * 3600 * 1_000_000])
+@pytest.mark.parametrize("width", [rolling.BUCKET, 7 * 1_000_000, 3600 * 1_000_000, 7 * 3600 * 1_000_000])
 def test_frames_match_worked_case(spark, width):
     staged = stage(ticks(spark, CASE_A))
     ma = rows_by(rolling.moving_averages(staged, width=width), "id")
-    vs = rows_by(rolling.volume_spikes(staged, width=max(width or 0, 3600 * 1_000_000) if width else None), "id")
+    vs = rows_by(rolling.volume_spikes(staged, width=width), "id")
     for i, (m5, m15, avg, ratio, spike) in EXPECTED_A.items():
         assert ma[i]["moving_average_5m"] == D(m5), i
         assert ma[i]["moving_average_15m"] == D(m15), i
@@ -60,7 +62,7 @@ def test_bucketed_frames_equal_plain_window(spark):
         rows.append((i, rnd.choice(["A", "B", " A"]), round(rnd.uniform(1, 50), 2), rnd.randrange(-5, 500), t))
     staged = stage(ticks(spark, rows))
     whole = rows_by(rolling.trailing_volume_window(staged, width=10**14), "id")
-    for width in (3600 * 1_000_000, 5400 * 1_000_000):
+    for width in (rolling.BUCKET, 5400 * 1_000_000):
         got = rows_by(rolling.trailing_volume_window(staged, width=width), "id")
         assert got == whole
     from helpers import at
@@ -73,20 +75,32 @@ def test_bucketed_frames_equal_plain_window(spark):
         assert whole[i]["frame_volume"] == sum(frame)
 
 
-def test_running_sums_equal_sliding_frames_on_dense_ticks(spark):
-    from pyspark.sql import functions as F
+def test_frame_sums_equal_a_plain_window(spark):
+    # Made-up dense ticks: two symbols and none, one tick per second, with repeated instants, null volumes and null times.
+    n = F.col("id")
+    dense = spark.range(4200).select(
+        n, F.when(n % 2 == 0, "A").when(n % 3 == 0, "B").alias("symbol"),
+        F.when((n % 5 > 0) & ~n.between(2000, 3500), n % 50 - 5).alias("volume"),
+        F.when(n % 700 > 0, F.timestamp_micros(F.lit(1_700_000_000_000_000) + (n / 3).cast("long") * 1_000_000)).alias("event_timestamp"))
+    frames = {"s": 60 * 1_000_000, "l": 5 * 60 * 1_000_000}
+    plain = dense
+    for label, length in frames.items():
+        frame = Window.partitionBy("symbol").orderBy(F.unix_micros("event_timestamp")).rangeBetween(-length, 0)
+        plain = plain.withColumns({f"{label}_n": F.count(F.lit(1)).over(frame), f"{label}_v": F.sum("volume").over(frame)})
+    expected = rows_by(plain, "id")
+    assert any(row["s_v"] is None for row in expected.values())
+    for width in (90 * 1_000_000, 10**14):
+        assert rows_by(rolling.with_frame_sums(dense, frames, {"v": F.col("volume")}, width=width), "id") == expected
 
-    # Made-up dense ticks: two symbols, one tick per second for an hour, with repeated instants.
-    dense = spark.range(7200).select(
-        F.col("id"), F.when(F.col("id") % 2 == 0, "A").otherwise("B").alias("symbol"),
-        (F.lit(100) + (F.col("id") % 97) / 100).cast("decimal(10,2)").alias("price"),
-        (F.col("id") % 50 - 5).alias("volume"),
-        F.timestamp_micros(F.lit(1_700_000_000_000_000) + (F.col("id") / 3).cast("long") * 1_000_000)
-        .alias("event_timestamp"))
-    frames = {"s": 5 * 60 * 1_000_000, "l": 15 * 60 * 1_000_000}
-    values = {"c": (F.col("price") * 100).cast("bigint"), "v": F.col("volume")}
-    for width in (15 * 60 * 1_000_000, 10**14):
-        running = rolling.with_frame_sums(dense, frames, values, width=width, method="running")
-        sliding = rolling.with_frame_sums(dense, frames, values, width=width, method="sliding")
-        assert running.columns == sliding.columns
-        assert running.exceptAll(sliding).count() == 0 and sliding.exceptAll(running).count() == 0
+
+def test_a_busy_hour_spreads_over_tasks(spark):
+    # Made-up ticks: one symbol, one tick a second for an hour.
+    busy = spark.range(3600).select("id", F.lit("A").alias("symbol"), F.timestamp_seconds(F.lit(1_700_000_100) + F.col("id")).alias("event_timestamp"))
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        framed = rolling.with_frame_sums(busy, {"h": 3600 * 1_000_000}, {})
+        tasks = framed.groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    assert len(tasks) >= 4 and max(row["count"] for row in tasks) < 1800

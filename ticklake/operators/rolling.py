@@ -2,17 +2,15 @@
 
 A frame is ``[t - length, t]``, closed at both ends and precise to the
 microsecond; ticks at the same instant share a frame, and there is no
-warm-up.  Frames are evaluated with a RANGE window over microseconds.
+warm-up.
 
 Scale: a plain ``partitionBy(symbol)`` window puts every tick of a symbol in
-one task, and a single hot symbol can hold a large share of all ticks.  Ticks
-are therefore partitioned by ``(symbol, time bucket)``; a tick that lies
-within one frame length of the next bucket is also copied into that bucket
-as context only.  Every bucket is at least one frame long, so each tick's
-frame lies inside its own bucket plus the copied tail of the previous one,
-and the result is identical to the unbucketed window.  The bucket width
-adapts to the densest symbol so that a bucket holds about
-``target_rows`` ticks (never less than one frame length).
+one task, and a single hot symbol can hold a large share of all ticks.  Frame
+sums are therefore running sums over events: a tick adds its value at ``t``,
+and one event per frame takes it away at ``t + length + 1us``.  Events are cut
+into short time buckets; each bucket starts from the totals of all earlier
+ones.  A symbol's busiest hour spreads over many tasks, and the cost per tick
+does not grow with the number of ticks in a frame.
 """
 
 from __future__ import annotations
@@ -34,159 +32,62 @@ from ticklake.functions.timeutil import (
 )
 from ticklake.operators.staging import stage
 
-DEFAULT_TARGET_ROWS = 2_000_000
-_T = "_t_micros"
-_BUCKET = "_bucket"
-_OWN = "_own"
-
-
-def frame_plan(ticks: DataFrame, frame_micros: int, *, key: str = "symbol", time: str = "event_timestamp",
-               target_rows: int = DEFAULT_TARGET_ROWS) -> tuple[int, float]:
-    """Bucket width and the densest key's mean ticks per frame, from one small aggregate.
-
-    The width makes the densest key hold about ``target_rows`` ticks per
-    bucket (never less than one frame).  Per-key counts combine map-side;
-    one row reaches the driver.
-    """
-    per_key = ticks.groupBy(key).agg(
-        F.count(F.lit(1)).alias("n"), F.min(micros(F.col(time))).alias("lo"), F.max(micros(F.col(time))).alias("hi"))
-    row = per_key.agg(
-        F.max("n").alias("n_max"), F.min("lo").alias("lo"), F.max("hi").alias("hi"),
-        F.max(F.col("n") / (F.col("hi") - F.col("lo") + F.lit(frame_micros))).alias("density"),
-    ).first()
-    if row is None or row["n_max"] is None:
-        return frame_micros, 0.0
-    per_frame = float(row["density"]) * frame_micros
-    if row["n_max"] <= target_rows:
-        return max(frame_micros, row["hi"] - row["lo"] + frame_micros), per_frame
-    return max(frame_micros, int(target_rows / row["density"])), per_frame
-
-
-def bucket_width(ticks: DataFrame, frame_micros: int, *, key: str = "symbol", time: str = "event_timestamp",
-                 target_rows: int = DEFAULT_TARGET_ROWS) -> int:
-    """Bucket width (microseconds) so the densest key holds about ``target_rows`` per bucket."""
-    return frame_plan(ticks, frame_micros, key=key, time=time, target_rows=target_rows)[0]
-
-
-# Below this many ticks per frame (densest key, on average) a sliding RANGE
-# frame is cheaper than the running-sum form, which handles 2-4 events per
-# tick: with 64-bit sums, measured 2.7 times faster at 150 ticks per frame and
-# 5.4 times slower at 3,600.
-SLIDING_MAX_TICKS_PER_FRAME = 512.0
+#: Length of a time bucket in microseconds.
+BUCKET = 5 * MICROS_PER_MINUTE
+_PLACE = ["_key", "_bucket"]
 
 
 def with_frame_sums(ticks: DataFrame, frames: Mapping[str, int], values: Mapping[str, Column], *,
-                    key: str = "symbol", time: str = "event_timestamp", width: int | None = None,
-                    target_rows: int = DEFAULT_TARGET_ROWS, method: str = "auto") -> DataFrame:
+                    key: str = "symbol", time: str = "event_timestamp", width: int = BUCKET) -> DataFrame:
     """Add ``{frame}_n`` and ``{frame}_{value}`` (sum over the frame) for each frame and value.
 
     ``frames`` maps a label to a frame length in microseconds; ``values`` maps
-    a name to the column summed (integral; 64-bit sums keep the window fast,
-    and in ANSI mode an overflow raises instead of giving a wrong total).
-    Every input row is returned once.
-
-    ``method="running"`` turns each frame sum into a running sum:
-    a tick adds its value at ``t`` and an expiry event subtracts it at
-    ``t + length + 1us``, so the running total at ``t`` over everything at or
-    before ``t`` is exactly the sum over ``[t - length, t]``.  Spark keeps a
-    running (unbounded preceding) frame incrementally, so the cost per tick
-    does not grow with the number of ticks in a frame.  ``method="sliding"``
-    uses RANGE frames directly, which Spark re-aggregates for every row.
-    ``method="auto"`` picks sliding frames when the densest key averages
-    fewer than ``SLIDING_MAX_TICKS_PER_FRAME`` ticks per longest frame.
-    Both give identical results.
+    a name to the column summed (integral; in ANSI mode an overflow of 64 bits
+    raises).  Every input row is returned once.  As in a plain window, null
+    values are passed over, a frame without any value sums to null, and ticks
+    without a time share one frame.  ``width``, the length of a time bucket,
+    changes the spread over tasks and not the result.
     """
-    longest = max(frames.values())
-    if width is None or method == "auto":
-        planned, per_frame = frame_plan(ticks, longest, key=key, time=time, target_rows=target_rows)
-        width = planned if width is None else width
-        if method == "auto":
-            method = "sliding" if per_frame < SLIDING_MAX_TICKS_PER_FRAME else "running"
-    width = max(int(width), longest)
-    if method == "sliding":
-        return _sliding(ticks, frames, values, key, time, width)
-    return _running(ticks, frames, values, key, time, width)
-
-
-def _placement(t: Column, width: int, longest: int) -> tuple[Column, Column]:
-    bucket = ((t - F.pmod(t, F.lit(width))) / F.lit(width)).cast("bigint")
-    needed_next = t >= (bucket + 1) * F.lit(width) - F.lit(longest)
-    return bucket, needed_next
-
-
-def _sliding(ticks, frames, values, key, time, width):
-    longest = max(frames.values())
+    parts = {"n": F.lit(1).cast("bigint")}
+    for name, value in values.items():
+        parts |= {f"sum_{name}": F.coalesce(value.cast("bigint"), F.lit(0)), f"known_{name}": value.isNotNull().cast("bigint")}
     t = micros(F.col(time))
-    bucket, needed_next = _placement(t, width, longest)
-    placements = F.when(
-        needed_next,
-        F.array(F.struct(bucket.alias(_BUCKET), F.lit(True).alias(_OWN)),
-                F.struct((bucket + 1).alias(_BUCKET), F.lit(False).alias(_OWN))),
-    ).otherwise(F.array(F.struct(bucket.alias(_BUCKET), F.lit(True).alias(_OWN))))
-    value_cols = [c.alias(f"_v_{name}") for name, c in values.items()]
-    placed = ticks.select("*", t.alias(_T), *value_cols, F.inline(placements))
-    window = Window.partitionBy(key, _BUCKET).orderBy(_T)
-    aggs = []
-    for label, length in frames.items():
-        frame = window.rangeBetween(-int(length), 0)
-        aggs.append(F.count(F.lit(1)).over(frame).alias(f"{label}_n"))
-        for name in values:
-            aggs.append(F.sum(f"_v_{name}").over(frame).alias(f"{label}_{name}"))
-    out = placed.select("*", *aggs).where(F.col(_OWN))
-    return out.drop(_T, _BUCKET, _OWN, *[f"_v_{name}" for name in values])
-
-
-def _running(ticks, frames, values, key, time, width):
-    longest = max(frames.values())
-    t = micros(F.col(time))
-    bucket, needed_next = _placement(t, width, longest)
-    row = F.struct(*[F.col(c) for c in ticks.columns])
-    row_type = ticks.select(row.alias("r")).schema["r"].dataType.simpleString()
-    labels = list(frames)
-    names = list(values)
-    zero_n = F.lit(0).cast("bigint")
-
-    # Per tick: its own event (carrying the row), one expiry per frame inside its bucket, and, when
-    # the next bucket's frames reach back to it, a context copy there with its expiries.
-    def event(bkt: Column, at: Column, own: bool, payload: Column | None, sign: int, only: str | None) -> Column:
-        fields = [bkt.alias(_BUCKET), at.alias(_T), F.lit(own).alias(_OWN),
-                  (payload if payload is not None else F.lit(None).cast(row_type)).alias("_row")]
-        for label in labels:
-            active = only is None or only == label
-            fields.append((F.lit(sign).cast("bigint") if active else zero_n).alias(f"_c_{label}_n"))
-            for name in names:
-                v = values[name]
-                fields.append((v * F.lit(sign) if active else v * F.lit(0)).alias(f"_c_{label}_{name}"))
-        return F.struct(*fields)
-
-    events = [event(bucket, t, True, row, 1, None)]
-    for label, length in frames.items():
-        expiry = t + F.lit(int(length) + 1)
-        events.append(F.when(expiry < (bucket + 1) * F.lit(width), event(bucket, expiry, False, None, -1, label)))
-    events.append(F.when(needed_next, event(bucket + 1, t, False, None, 1, None)))
-    for label, length in frames.items():
-        expiry = t + F.lit(int(length) + 1)
-        events.append(F.when(needed_next & (expiry < (bucket + 2) * F.lit(width)),
-                             event(bucket + 1, expiry, False, None, -1, label)))
-    exploded = ticks.select(F.col(key).alias("_key"),
-                            F.inline(F.filter(F.array(*events), lambda e: e.isNotNull())))
-    running = (Window.partitionBy("_key", _BUCKET).orderBy(_T)
-               .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    sums = []
-    for label in labels:
-        sums.append(F.sum(f"_c_{label}_n").over(running).alias(f"{label}_n"))
-        for name in names:
-            sums.append(F.sum(f"_c_{label}_{name}").over(running).alias(f"{label}_{name}"))
-    out = exploded.select("_row", _OWN, *sums).where(F.col(_OWN))
-    ordered = []
-    for label in labels:
-        ordered.append(F.col(f"{label}_n"))
-        ordered.extend(F.col(f"{label}_{name}") for name in names)
-    return out.select("_row.*", *ordered)
+
+    def events(row: Column) -> DataFrame:
+        """Each tick's arrival, which counts in all frames and carries ``row``, and its expiry from each frame."""
+        def event(at: Column, frame: int | None, sign: int, carried: Column) -> Column:
+            return F.struct((at - F.pmod(at, F.lit(width))).alias("_bucket"), at.alias("_at"), F.lit(frame).cast("int").alias("_frame"),
+                            carried.alias("_row"), *[(part * sign).alias(name) for name, part in parts.items()])
+
+        nothing = F.when(F.lit(False), row)
+        expiries = [F.when(t.isNotNull(), event(t + int(length) + 1, i, -1, nothing)) for i, length in enumerate(frames.values())]
+        return ticks.select(F.col(key).alias("_key"), F.inline(F.array_compact(F.array(event(t, None, 1, row), *expiries))))
+
+    def total(frame: int, part: str) -> Column:
+        return F.sum(F.when(F.col("_frame").isNull() | (F.col("_frame") == frame), F.col(part)))
+
+    sums = [(i, label, part) for i, label in enumerate(frames) for part in parts]
+    totals = events(F.lit(True)).where("_bucket is not null").groupBy(*_PLACE).agg(
+        F.count("_row").alias("_ticks"), *[total(i, part).alias(f"{label}_{part}") for i, label, part in sums])
+    earlier = Window.partitionBy("_key").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = totals.select(*_PLACE, "_ticks", *[
+        F.coalesce(F.sum(f"{label}_{part}").over(earlier), F.lit(0)).alias(f"{label}_{part}") for _, label, part in sums]).where("_ticks > 0")
+    moves = events(F.struct(*[F.col(c) for c in ticks.columns]))
+    opening = carried.select("_key", F.inline(F.array(*[
+        F.struct("_bucket", F.col("_bucket").alias("_at"), F.lit(i).alias("_frame"), F.lit(None).cast(moves.schema["_row"].dataType).alias("_row"),
+                 *[F.col(f"{label}_{part}").alias(part) for part in parts]) for i, label in enumerate(frames)])))
+    so_far = Window.partitionBy(*_PLACE).orderBy("_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    framed = moves.unionByName(opening).select(
+        "_row", *[total(i, part).over(so_far).alias(f"_{label}_{part}") for i, label, part in sums]).where("_row is not null")
+    out = []
+    for label in frames:
+        out.append(F.col(f"_{label}_n").alias(f"{label}_n"))
+        out += [F.when(F.col(f"_{label}_known_{name}") > 0, F.col(f"_{label}_sum_{name}")).alias(f"{label}_{name}") for name in values]
+    return framed.select("_row.*", *out)
 
 
 def moving_averages(staged: DataFrame, short: int = 5 * MICROS_PER_MINUTE, long: int = 15 * MICROS_PER_MINUTE,
-                    *, width: int | None = None) -> DataFrame:
+                    *, width: int = BUCKET) -> DataFrame:
     """Each tick with its trailing short and long mean prices (default 5 and 15 minutes).
 
     Means are exact and rounded once to 2 places, half away from zero.
@@ -213,7 +114,7 @@ def joined_volume(frame: str) -> Column:
     return (high * F.lit(1 << 32).cast("decimal(10,0)") + low).cast("decimal(38,0)")
 
 
-def _volume_frames(staged: DataFrame, length: int, width: int | None) -> DataFrame:
+def _volume_frames(staged: DataFrame, length: int, width: int) -> DataFrame:
     framed = with_frame_sums(staged, {"h": length}, volume_parts(), width=width)
     return framed.select(
         "id", "symbol", "event_timestamp", "price", "volume",
@@ -222,7 +123,7 @@ def _volume_frames(staged: DataFrame, length: int, width: int | None) -> DataFra
     )
 
 
-def trailing_volume_window(staged: DataFrame, length: int = MICROS_PER_HOUR, *, width: int | None = None) -> DataFrame:
+def trailing_volume_window(staged: DataFrame, length: int = MICROS_PER_HOUR, *, width: int = BUCKET) -> DataFrame:
     """Each tick with the exact volume total and tick count of its trailing frame.
 
     The unrounded mean volume is ``frame_volume / frame_ticks``.
@@ -255,13 +156,13 @@ def score_spikes(framed: DataFrame, factor: int | float | str = 2) -> DataFrame:
 
 
 def volume_spikes(staged: DataFrame, length: int = MICROS_PER_HOUR, factor: int | float | str = 2,
-                  *, width: int | None = None) -> DataFrame:
+                  *, width: int = BUCKET) -> DataFrame:
     """Each tick with its trailing one-hour average volume, ratio to it and a spike flag."""
     return score_spikes(_volume_frames(staged, length, width), factor)
 
 
 def spike_events(staged: DataFrame, length: int = MICROS_PER_HOUR, factor: int | float | str = 2,
-                 *, width: int | None = None) -> DataFrame:
+                 *, width: int = BUCKET) -> DataFrame:
     """Only the ticks flagged as volume spikes, with the mart's values."""
     return volume_spikes(staged, length, factor, width=width).where("is_volume_spike").drop("is_volume_spike")
 
@@ -282,14 +183,14 @@ def month_slice(raw: DataFrame, month: str, reach: int) -> tuple[DataFrame, Colu
 
 
 def moving_averages_for_month(raw: DataFrame, month: str, short: int = 5 * MICROS_PER_MINUTE,
-                              long: int = 15 * MICROS_PER_MINUTE, *, width: int | None = None) -> DataFrame:
+                              long: int = 15 * MICROS_PER_MINUTE, *, width: int = BUCKET) -> DataFrame:
     """The moving-average rows of one UTC month, frames reaching into the previous month."""
     needed, own = month_slice(raw, month, max(short, long))
     return moving_averages(stage(needed), short, long, width=width).where(own)
 
 
 def volume_spikes_for_month(raw: DataFrame, month: str, length: int = MICROS_PER_HOUR,
-                            factor: int | float | str = 2, *, width: int | None = None) -> DataFrame:
+                            factor: int | float | str = 2, *, width: int = BUCKET) -> DataFrame:
     """The volume-spike rows of one UTC month, frames reaching into the previous month."""
     needed, own = month_slice(raw, month, length)
     return volume_spikes(stage(needed), length, factor, width=width).where(own)

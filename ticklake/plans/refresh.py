@@ -30,7 +30,7 @@ STAGING_VIEW = "staged_ticks"
 MARTS = ("moving_average", "volume_spikes", "top_gainers_losers")
 
 
-def rolling_marts(staged: DataFrame, *, width: int | None = None, factor: int = 2) -> DataFrame:
+def rolling_marts(staged: DataFrame, *, width: int = rolling.BUCKET, factor: int = 2) -> DataFrame:
     """Both rolling marts' columns from one window pass over (symbol, time bucket)."""
     frames = {"s": 5 * MICROS_PER_MINUTE, "l": 15 * MICROS_PER_MINUTE, "h": MICROS_PER_HOUR}
     values = {"cents": price_cents(F.col("price")), **rolling.volume_parts()}
