@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticklake.llm import bpe, mixing, quality, secrets, sharding, simhash, topk, toxicity, vectors, warc
+from ticklake.llm import bpe, extraction, infilling, mixing, quality, quantization, secrets, sharding, simhash, topk, toxicity, vectors, warc
 from ticklake.session import new_run_dir
 
 
@@ -69,3 +69,18 @@ def text_toxicity(spark: SparkSession, tables: str) -> DataFrame:
 def text_quality(spark: SparkSession, tables: str) -> DataFrame:
     """Quality of every document."""
     return quality.quality_scores(_read(spark, tables, "documents"), _read(spark, tables, "labels"), threshold=0.3)
+
+
+def page_text(spark: SparkSession, tables: str) -> DataFrame:
+    """Main text of every web page."""
+    return extraction.main_text(_read(spark, tables, "pages"))
+
+
+def infilling_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """Digests of every document's fill-in-the-middle text and of the text rebuilt from it."""
+    return infilling.infilling_digests(_read(spark, tables, "documents"))
+
+
+def vector_codes(spark: SparkSession, tables: str) -> DataFrame:
+    """Codes of four bytes for all embeddings, and what they lose."""
+    return quantization.vector_codes(_read(spark, tables, "embeddings"), scale=1024, parts=4, rounds=4)
