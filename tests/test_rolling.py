@@ -43,6 +43,15 @@ def test_frames_match_worked_case(spark, width):
         assert vs[i]["is_volume_spike"] is spike, i
 
 
+def test_spike_flag_at_a_mean_of_zero_and_below(spark):
+    rows = [(1, "A", 1, -5, "2024-01-01 10:00:00"), (2, "A", 1, 5, "2024-01-01 10:10:00"), (3, "A", 1, 0, "2024-01-01 10:20:00"),
+            (4, "B", 1, -5, "2024-01-01 10:00:00"), (5, "B", 1, -8, "2024-01-01 10:10:00")]
+    got = rows_by(rolling.volume_spikes(stage(ticks(spark, rows))), "id")
+    assert {i: (r["average_volume_last_hour"], r["spike_ratio"], r["is_volume_spike"]) for i, r in got.items()} == {
+        1: (D("-5.00"), D("1.00"), True), 2: (D("0.00"), None, True), 3: (D("0.00"), None, False),
+        4: (D("-5.00"), D("1.00"), True), 5: (D("-6.50"), D("1.23"), True)}
+
+
 def test_mean_is_rounded_once(spark):
     # 5,000 ticks at 1.01 and 5,001 at 1.00 in one instant-wide frame average 1.00.
     rows = [(i, "X", 1.01 if i < 5000 else 1.00, 1, "2024-01-01 10:00:00") for i in range(10001)]

@@ -22,6 +22,9 @@ CASE_C = {
     "D": ([(10, 5), (NAN, 7)], None),
     "E": ([(10, 0), (11, NAN)], None),
     "F": ([(2.675, 1)], (D("2.67"), 1)),
+    "G": ([(10, 5), (11, float("inf"))], None),
+    "H": ([(10, 5), (11, 1e19)], None),
+    "I": ([(10, 5), (1e9, 7)], None),
 }
 
 
@@ -44,7 +47,7 @@ def test_snapshot_worked_case(spark):
     want = {s: exp for s, (_, exp) in CASE_C.items() if exp is not None}
     assert got == want
     skipped = {r.symbol: r.reason for r in snapshots.skipped_snapshots(bars(spark), watched).collect()}
-    assert skipped == {"D": "no_price", "E": "no_positive_volume"}
+    assert skipped == {"D": "no_price", "E": "no_positive_volume", "G": "no_positive_volume", "H": "no_positive_volume", "I": "no_price"}
     missing = [r.symbol for r in snapshots.missing_watched_symbols(bars(spark), watched).collect()]
     assert missing == ["NOBARS"]
 

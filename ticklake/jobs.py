@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ticklake.functions.symbols import parse_watchlists, watch_symbols
 from ticklake.functions.timeutil import lit_instant, now_utc
-from ticklake.operators import ingest, movers, quality, rolling, serving, snapshots
+from ticklake.operators import bars, ingest, movers, quality, rolling, sequences, serving, snapshots
 from ticklake.operators.staging import stage
 from ticklake.plans import load as loader
 from ticklake.plans import publishing, refresh
@@ -39,6 +39,7 @@ BACKFILL_MONTH = "2025_03"
 BARS_DAY = _dt.date(2025, 4, 3)
 WATCHLIST = "default"
 LATE_LAG_SECONDS = 3600
+OUTAGE_SECONDS = 300
 REFRESH_EVERY_SECONDS = 300
 
 
@@ -85,6 +86,19 @@ def volume_spikes_for_month(spark: SparkSession, base: str) -> DataFrame:
     return rolling.volume_spikes_for_month(_raw(spark, base), BACKFILL_MONTH)
 
 
+def moving_average_crossovers(spark: SparkSession, base: str) -> DataFrame:
+    return sequences.average_crossovers(rolling.moving_averages(_staged(spark, base)))
+
+
+def spike_price_reactions(spark: SparkSession, base: str) -> DataFrame:
+    staged = _staged(spark, base)
+    return sequences.price_reactions(rolling.spike_events(staged), staged)
+
+
+def feed_outages(spark: SparkSession, base: str) -> DataFrame:
+    return sequences.feed_outages(_raw(spark, base), _bars(spark, base), OUTAGE_SECONDS)
+
+
 # Movers
 
 def latest_prices(spark: SparkSession, base: str) -> DataFrame:
@@ -232,6 +246,10 @@ def arrival_delay_by_hour(spark: SparkSession, base: str) -> DataFrame:
     return ingest.arrival_delay_by_hour(winners, LATE_LAG_SECONDS)
 
 
+def discarded_corrections(spark: SparkSession, base: str) -> DataFrame:
+    return ingest.discarded_corrections(_classified(spark, base), _raw(spark, base))
+
+
 def quarantine_summary(spark: SparkSession, base: str) -> DataFrame:
     return ingest.quarantine_summary(_classified(spark, base))
 
@@ -308,6 +326,25 @@ def wide_bars_to_long(spark: SparkSession, base: str) -> DataFrame:
     return snapshots.wide_bars_to_long(read_named(spark, base, "bar_frames"))
 
 
+def _history(spark: SparkSession, base: str) -> DataFrame:
+    return bars.consolidated_bars(_bars(spark, base), wide_bars_to_long(spark, base))
+
+
+def consolidated_bars(spark: SparkSession, base: str) -> DataFrame:
+    """Write the bar history of all fetches, long and wide, as a table; returns the table."""
+    table = f"{new_run_dir(spark, 'consolidated_bars')}/bars"
+    sinks.write_bar_history(_history(spark, base), table)
+    return spark.read.parquet(table).select(*bars.HISTORY_COLUMNS)
+
+
+def daily_bars(spark: SparkSession, base: str) -> DataFrame:
+    return bars.daily_bars(_history(spark, base))
+
+
+def watchlist_correlations(spark: SparkSession, base: str) -> DataFrame:
+    return bars.correlations(_history(spark, base), _accepted(spark, base))
+
+
 def drop_empty_bars(spark: SparkSession, base: str) -> DataFrame:
     return snapshots.drop_empty_bars(_bars(spark, base))
 

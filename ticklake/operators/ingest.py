@@ -261,6 +261,24 @@ def ingest_status(classified: DataFrame, winners: DataFrame) -> DataFrame:
         F.col("rejected").cast("bigint").alias("rejected"), "last_event_at")
 
 
+def discarded_corrections(classified: DataFrame, stored: DataFrame) -> DataFrame:
+    """Keys that were sent with more than one price or volume: how many versions, the one kept and the last one sent.
+
+    ``stored`` are the rows of the tick table before the load. Equal versions
+    are merged before keys are, so a key that is re-sent very often stays small.
+    """
+    keys, version = ["symbol", "event_timestamp"], ["price", "volume"]
+    place = F.struct("partition", "offset")
+    sent = classified.where(F.col("reason").isNull()).select(*keys, *version, place.alias("place"))
+    have = stored.select(*keys, *version, F.lit(None).cast(sent.schema["place"].dataType).alias("place"))
+    versions = have.unionAll(sent).groupBy(*keys, *version).agg(
+        F.min(F.struct(F.col("place").isNotNull().alias("sent"), "place")).alias("first"), F.max("place").alias("last"))
+    kept, last = F.min(F.struct("first", *version)), F.max(F.when(F.col("last").isNotNull(), F.struct("last", *version)))
+    return versions.groupBy(*keys).agg(F.count(F.lit(1)).alias("versions"), kept.alias("kept"), last.alias("newest")).where("versions > 1").select(
+        *keys, "versions", F.col("kept.price").alias("kept_price"), F.col("kept.volume").alias("kept_volume"),
+        F.col("newest.price").alias("last_price"), F.col("newest.volume").alias("last_volume"))
+
+
 def ingest(messages: DataFrame, stored: DataFrame, ingested_at: Column) -> DataFrame:
     """The tick table after a load: the stored rows plus one new row per new key."""
     winners = resolve(classify(messages), stored)

@@ -136,8 +136,8 @@ def spike_columns(factor: int | float | str = 2) -> list[Column]:
     """Average volume, ratio and strict spike flag from a frame's exact total and count.
 
     ratio = volume / mean = volume * n / total, null when the mean is 0.  The
-    flag compares the unrounded mean: ``volume * n > factor * total``; it is
-    false when the mean is 0.
+    flag compares the unrounded mean: ``volume * n > factor * total``, so with
+    a mean of 0 any volume above 0 is a spike.
     """
     n = F.col("frame_ticks").cast("decimal(38,0)")
     total = F.col("frame_volume")
@@ -146,7 +146,7 @@ def spike_columns(factor: int | float | str = 2) -> list[Column]:
     return [
         hundredths(round_half_away(total * 100, n), 21).alias("average_volume_last_hour"),
         hundredths(round_half_away(vol * n * 100, total), 21).alias("spike_ratio"),
-        F.when(total == 0, F.lit(False)).otherwise(vol * n > fac * total).alias("is_volume_spike"),
+        (vol * n > fac * total).alias("is_volume_spike"),
     ]
 
 

@@ -119,12 +119,12 @@ def _candidates(bars: DataFrame, symbols: list[str]) -> DataFrame:
     reduced = _reduce(watched_bars(bars, symbols))
     close = _value_or_null(F.col("latest.close"))
     price = round_double_2(close).try_cast("decimal(10,2)")
+    volume = truncate_to_long(F.col("positive.volume"))
     reason = (F.when(F.col("latest").isNull(), F.lit("no_bars"))
               .when(price.isNull(), F.lit("no_price"))
-              .when(F.col("positive").isNull(), F.lit("no_positive_volume")))
+              .when(volume.isNull(), F.lit("no_positive_volume")))
     return reduced.select(
-        "fetch_id", "symbol", price.alias("price"),
-        truncate_to_long(F.col("positive.volume")).alias("volume"),
+        "fetch_id", "symbol", price.alias("price"), volume.alias("volume"),
         F.col("fetched_at").alias("sampled_at"), reason.alias("reason"))
 
 
@@ -134,7 +134,10 @@ def quote_snapshots(bars: DataFrame, symbols: list[str]) -> DataFrame:
 
 
 def skipped_snapshots(bars: DataFrame, symbols: list[str]) -> DataFrame:
-    """Watched (fetch, symbol) pairs with bars but no quote, with the first reason that applies."""
+    """Watched (fetch, symbol) pairs with bars but no quote, with the first reason that applies.
+
+    A price or volume too large for its column counts as missing.
+    """
     return _candidates(bars, symbols).where(F.col("reason").isNotNull()).select("fetch_id", "symbol", "reason")
 
 

@@ -13,7 +13,7 @@ SELECT id, symbol, event_timestamp, price, volume,
   CASE WHEN tot = 0 THEN NULL ELSE
     CAST(CAST(sign(volume) * sign(tot) * ((2 * abs(100 * volume * n) + abs(tot)) // (2 * abs(tot))) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(21,2))
   END AS spike_ratio,
-  CASE WHEN tot = 0 THEN false ELSE CAST(volume AS HUGEINT) * n > 2 * tot END AS is_volume_spike
+  CAST(volume AS HUGEINT) * n > 2 * tot AS is_volume_spike
 FROM w
 ) WHERE event_timestamp BETWEEN TIMESTAMPTZ '2025-02-24 00:00:00+00' AND TIMESTAMPTZ '2025-03-06 23:59:59.999999+00'
 GROUP BY symbol ORDER BY spike_count DESC, symbol
