@@ -10,7 +10,7 @@ from ticklake import schemas
 from ticklake.operators import quality
 from ticklake.operators.staging import stage
 from ticklake.plans import refresh
-from ticklake.sources import sinks
+from ticklake.sources import files
 
 UTC = dt.timezone.utc
 T = dt.datetime(2024, 1, 1, 10, 0, tzinfo=UTC)
@@ -43,10 +43,10 @@ def test_full_run_replaces_marts_then_fails(spark):
         refresh.full_refresh_run(spark, raw, ["AAPL"], root, "2024-01-01T12:00:00Z")
     assert ("accepted_values_symbol", "fail", 1) in failed.value.report
     assert refresh.read_mart(spark, root, "moving_average").count() == 2
-    first = sinks.read_text(spark, f"{root}/{sinks.POINTER}")
+    first = files.read_text(spark, f"{root}/{files.POINTER}")
     report = refresh.refresh_marts(spark, raw.limit(1), root, "2024-01-01T12:00:00Z").collect()
     assert {r.mart: r.rows for r in report}["moving_average"] == 1
-    assert sinks.read_text(spark, f"{root}/{sinks.POINTER}") != first
+    assert files.read_text(spark, f"{root}/{files.POINTER}") != first
     assert refresh.read_mart(spark, root, "moving_average").count() == 1
 
 
@@ -54,11 +54,11 @@ def test_failed_refresh_keeps_previous_marts(spark):
     root = tempfile.mkdtemp(prefix="ticklake-marts-")
     raw = spark.createDataFrame([(1, "AAPL", D("10.00"), 5, T, T, "2024_01")], schemas.RAW_TICKS)
     refresh.refresh_marts(spark, raw, root, "2024-01-01T12:00:00Z")
-    before = sinks.read_text(spark, f"{root}/{sinks.POINTER}")
+    before = files.read_text(spark, f"{root}/{files.POINTER}")
     bad = raw.withColumn("price", raw.price / 0)
     with pytest.raises(Exception):
         refresh.refresh_marts(spark, bad, root, "2024-01-01T12:00:00Z")
-    assert sinks.read_text(spark, f"{root}/{sinks.POINTER}") == before
+    assert files.read_text(spark, f"{root}/{files.POINTER}") == before
     assert refresh.read_mart(spark, root, "moving_average").count() == 1
 
 

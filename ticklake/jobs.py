@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklake.functions.symbols import parse_watchlists, watch_symbols
-from ticklake.functions.timeutil import lit_instant, now_utc
+from ticklake.functions.timeutil import lit_instant, month_bounds, now_utc
 from ticklake.operators import bars, ingest, movers, quality, rolling, sequences, serving, snapshots
 from ticklake.operators.staging import stage
 from ticklake.plans import load as loader
@@ -78,12 +78,22 @@ def spike_events(spark: SparkSession, base: str) -> DataFrame:
     return rolling.spike_events(_staged(spark, base))
 
 
+def _backfilled(spark: SparkSession, base: str, mart: str) -> DataFrame:
+    """Build the marts, rebuild one month of them and swap it in; returns that month of a mart."""
+    marts, raw = f"{new_run_dir(spark, 'backfill')}/marts", _raw(spark, base)
+    refresh.refresh_marts(spark, raw, marts, AS_OF)
+    refresh.replace_month(spark, raw, marts, BACKFILL_MONTH)
+    start, end = month_bounds(BACKFILL_MONTH)
+    at = F.col("event_timestamp")
+    return refresh.read_mart(spark, marts, mart).where((at >= lit_instant(start)) & (at < lit_instant(end)))
+
+
 def moving_averages_for_month(spark: SparkSession, base: str) -> DataFrame:
-    return rolling.moving_averages_for_month(_raw(spark, base), BACKFILL_MONTH)
+    return _backfilled(spark, base, "moving_average")
 
 
 def volume_spikes_for_month(spark: SparkSession, base: str) -> DataFrame:
-    return rolling.volume_spikes_for_month(_raw(spark, base), BACKFILL_MONTH)
+    return _backfilled(spark, base, "volume_spikes")
 
 
 def moving_average_crossovers(spark: SparkSession, base: str) -> DataFrame:
@@ -262,9 +272,9 @@ def ticks_by_month(spark: SparkSession, base: str) -> DataFrame:
     return ingest.ticks_by_month(ingest.ingest(_messages(spark, base), _raw(spark, base), F.current_timestamp()))
 
 
-def _seeded_table(spark: SparkSession, base: str, run: str) -> str:
+def _seeded_table(spark: SparkSession, base: str, run: str, with_candles: bool = False) -> str:
     table = f"{run}/ticks"
-    sinks.seed_tick_table(_raw(spark, base), table)
+    sinks.seed_tick_table(_raw(spark, base), table, with_candles)
     return table
 
 
@@ -310,6 +320,15 @@ def ingest_and_refresh(spark: SparkSession, base: str) -> DataFrame:
     return refresh.read_mart(spark, f"{run}/marts", "moving_average")
 
 
+def incremental_mart_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """Load the messages into a table whose marts are built, then update the marts; returns the rows that changed."""
+    run = new_run_dir(spark, "incremental_mart_refresh")
+    table = _seeded_table(spark, base, run)
+    refresh.refresh_marts(spark, sinks.read_tick_table(spark, table), f"{run}/marts", AS_OF)
+    load = loader.load_messages(spark, _messages(spark, base), table, lit_instant(now_utc()))
+    return refresh.update_marts(spark, sinks.read_tick_table(spark, table), f"{run}/marts", load.months)
+
+
 # Bars and quote snapshots
 
 def _bars(spark: SparkSession, base: str) -> DataFrame:
@@ -391,9 +410,9 @@ def snapshot_to_stored_ticks(spark: SparkSession, base: str) -> DataFrame:
 
 # Streaming
 
-def _stream_load(spark: SparkSession, base: str, name: str, on_error: str = "quarantine") -> StreamIngest:
+def _stream_load(spark: SparkSession, base: str, name: str, on_error: str = "quarantine", with_candles: bool = False) -> StreamIngest:
     run = new_run_dir(spark, name)
-    table = _seeded_table(spark, base, run)
+    table = _seeded_table(spark, base, run, with_candles)
     return StreamIngest(spark, table, f"{run}/stream", on_error=on_error)
 
 
@@ -440,6 +459,22 @@ def stream_ingest_status(spark: SparkSession, base: str) -> DataFrame:
     return load.status()
 
 
+def stream_minute_candles(spark: SparkSession, base: str) -> DataFrame:
+    """Stream the tick topic into a table that keeps candles; returns the candles."""
+    load = _stream_load(spark, base, "stream_minute_candles", with_candles=True)
+    load.run_available(table_path(base, "tick_messages"))
+    return load.candles()
+
+
+def compact_storage(spark: SparkSession, base: str) -> DataFrame:
+    """Load the messages in one batch per topic partition with storage upkeep after each; returns the tick table."""
+    load, messages = _stream_load(spark, base, "compact_storage"), _messages(spark, base)
+    for batch, row in enumerate(sorted(messages.select("partition").distinct().collect())):
+        load.process_batch(messages.where(F.col("partition") == row.partition), batch)
+        load.upkeep(keep_seconds=0)
+    return load.ticks()
+
+
 def stream_quote_snapshots(spark: SparkSession, base: str) -> DataFrame:
     ensure_utc(spark)
     run = new_run_dir(spark, "stream_quote_snapshots")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ticklake.functions.timeutil import utc_month
 from ticklake.operators import ingest
-from ticklake.sources import sinks
+from ticklake.sources import files, sinks
 
 
 @dataclass
@@ -37,8 +37,6 @@ def touched_months(classified: DataFrame) -> list[str]:
 
 def stored_keys(spark: SparkSession, table: str, months: list[str]) -> DataFrame:
     """Keys of the stored rows in the given month partitions (partition-pruned scan)."""
-    if not sinks.path_exists(spark, table):
-        return spark.createDataFrame([], "symbol string, event_timestamp timestamp")
     return sinks.read_tick_table(spark, table).where(F.col("event_month").isin(months)).select(
         "symbol", "event_timestamp")
 
@@ -51,7 +49,7 @@ def load_id(classified: DataFrame) -> str:
 
 def _write_once(rows: DataFrame, folder: str) -> None:
     """Write a folder unless an earlier run has finished it."""
-    if not sinks.path_exists(rows.sparkSession, f"{folder}/_SUCCESS"):
+    if not files.path_exists(rows.sparkSession, f"{folder}/_SUCCESS"):
         rows.write.mode("overwrite").parquet(folder)
 
 

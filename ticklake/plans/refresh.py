@@ -1,33 +1,42 @@
-"""Mart refresh and the scheduled full run.
+"""Mart refresh, updates after a load, and the scheduled full run.
 
 ``refresh_marts`` rebuilds the staging view and all three marts from the
-whole tick table, never incrementally, so late rows of old months are
-reflected.  The two rolling marts share one bucketed window pass (5m, 15m and
-1h frames over the same partitioning and ordering); the movers mart is one
-aggregate.  All three are written under a new version folder and become
-visible together when the single ``_CURRENT`` pointer is replaced.
+whole tick table, so late rows of old months are reflected.  The two rolling
+marts come from one pass over the ticks and are stored as one table by UTC
+month; the movers mart is one aggregate.  ``update_marts`` recomputes only what
+new ticks touch.  Either way the marts change together, in one step.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import logging
-import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklake.functions.numeric import hundredths, price_cents, round_half_away
-from ticklake.functions.timeutil import MICROS_PER_HOUR, MICROS_PER_MINUTE, as_instant, now_utc
+from ticklake.functions.timeutil import (
+    MICROS_PER_HOUR,
+    MICROS_PER_MINUTE,
+    as_instant,
+    lit_instant,
+    micros,
+    month_bounds,
+    month_label,
+    now_utc,
+    utc_month,
+)
 from ticklake.operators import movers, quality, rolling
 from ticklake.operators.staging import stage
-from ticklake.sources import sinks
+from ticklake.sources.monthly import MonthlyStore
 
 log = logging.getLogger(__name__)
 
 STAGING_VIEW = "staged_ticks"
-MARTS = ("moving_average", "volume_spikes", "top_gainers_losers")
+SPIKE_VALUES = ["average_volume_last_hour", "spike_ratio", "is_volume_spike"]
+ROLLING_VALUES = ["moving_average_5m", "moving_average_15m", *SPIKE_VALUES]
+ROLLING_ORDER = ("symbol", "event_timestamp")
 
 
 def rolling_marts(staged: DataFrame, *, width: int = rolling.BUCKET, factor: int = 2) -> DataFrame:
@@ -44,50 +53,87 @@ def rolling_marts(staged: DataFrame, *, width: int = rolling.BUCKET, factor: int
     )
 
 
-def split_rolling(both: DataFrame) -> dict[str, DataFrame]:
-    """The moving-average and volume-spike marts from the shared window pass."""
-    return {
-        "moving_average": both.select("id", "symbol", "event_timestamp", F.col("price").alias("actual_price"),
-                                      "moving_average_5m", "moving_average_15m", "volume"),
-        "volume_spikes": both.select("id", "symbol", "event_timestamp", "price", "volume",
-                                     "average_volume_last_hour", "spike_ratio", "is_volume_spike"),
-    }
+#: Table of a mart's rows in the store, its columns there, and the time column that tells how fresh it is.
+MARTS = {
+    "moving_average": ("rolling", ["id", "symbol", "event_timestamp", "price as actual_price", "moving_average_5m", "moving_average_15m", "volume"], "event_timestamp"),
+    "volume_spikes": ("rolling", ["id", "symbol", "event_timestamp", "price", "volume", *SPIKE_VALUES], "event_timestamp"),
+    "top_gainers_losers": ("top_gainers_losers", movers.MOVER_COLUMNS, "latest_timestamp"),
+}
 
 
 def refresh_marts(spark: SparkSession, ticks: DataFrame, marts_root: str, as_of=None) -> DataFrame:
     """Expose staged ticks as a view, rebuild all three marts in full and publish them together.
 
-    Returns one row per mart: ``(mart, rows)``.  If any write fails, the
-    pointer is not moved and readers keep the previous marts.
+    Returns one row per mart: ``(mart, rows)``.  If any write fails, nothing
+    is published and readers keep the previous marts.
     """
     staged = stage(ticks)
     staged.createOrReplaceTempView(STAGING_VIEW)
-    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    version = f"v={stamp}-{uuid.uuid4().hex[:8]}"
-    rolling_df = rolling_marts(spark.table(STAGING_VIEW)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        marts = split_rolling(rolling_df)
-        marts["top_gainers_losers"] = movers.top_movers(spark.table(STAGING_VIEW), as_of)
-        counts = []
-        for name in MARTS:
-            marts[name].write.mode("errorifexists").parquet(f"{marts_root}/{version}/{name}")
-            counts.append((name, spark.read.parquet(f"{marts_root}/{version}/{name}").count()))
-    finally:
-        rolling_df.unpersist()
-    sinks.write_text(spark, f"{marts_root}/{sinks.POINTER}", version)
-    return spark.createDataFrame(counts, "mart string, rows bigint")
+    store = MonthlyStore(spark, marts_root)
+    before = {table: store.folders(table) for table in {table for table, _, _ in MARTS.values()}}
+    store.publish(
+        store.write("rolling", rolling_marts(spark.table(STAGING_VIEW)).withColumn("event_month", utc_month(F.col("event_timestamp"))), *ROLLING_ORDER),
+        store.write("top_gainers_losers", movers.top_movers(spark.table(STAGING_VIEW), as_of).withColumn("event_month", F.lit("all"))),
+        replacing=before)
+    return spark.createDataFrame([(name, read_mart(spark, marts_root, name).count()) for name in MARTS], "mart string, rows bigint")
 
 
 def read_mart(spark: SparkSession, marts_root: str, name: str) -> DataFrame:
     """The currently published version of one mart."""
-    version = sinks.read_text(spark, f"{marts_root}/{sinks.POINTER}")
-    if not version:
-        raise FileNotFoundError(f"no marts published under {marts_root}")
-    return spark.read.parquet(f"{marts_root}/{version.strip()}/{name}")
+    table, columns, _ = MARTS[name]
+    return MonthlyStore(spark, marts_root).read(table).selectExpr(*columns)
+
 
+def replace_month(spark: SparkSession, ticks: DataFrame, marts_root: str, month: str) -> None:
+    """Rebuild one UTC month of both rolling marts from the tick table and swap it in; other months stay."""
+    store = MonthlyStore(spark, marts_root)
+    needed, own = rolling.month_slice(ticks, month, MICROS_PER_HOUR)
+    rows = rolling_marts(stage(needed)).where(own).withColumn("event_month", F.lit(month))
+    store.publish(store.write("rolling", rows, *ROLLING_ORDER), replacing={"rolling": {month: store.folders("rolling").get(month, [])}})
 
-MART_TIME_COLUMNS = {"moving_average": "event_timestamp", "volume_spikes": "event_timestamp",
-                     "top_gainers_losers": "latest_timestamp"}
+
+def update_marts(spark: SparkSession, ticks: DataFrame, marts_root: str, months: list[str] | None = None) -> DataFrame:
+    """Bring both rolling marts up to date with ticks they don't hold yet; returns the rows that are new or changed.
+
+    ``months`` are the UTC months that may hold new ticks (default: all).  A
+    new tick enters the frames of its symbol's ticks up to an hour later.  Only
+    the hours around new ticks are computed again, from them and the hour
+    before; rows that come out as they were are left alone.  The months with
+    changes are swapped in together, so readers see the marts before or after.
+    A failed update leaves them as they were, and the next one catches up.
+    """
+    store = MonthlyStore(spark, marts_root)
+    held, at = store.read("rolling"), micros(F.col("event_timestamp"))
+    hour = F.floor(at / MICROS_PER_HOUR)
+    if months is not None:
+        around = sorted({label for month in months for label in _with_neighbours(month)})
+        ticks, held = ticks.where(F.col("event_month").isin(around)), held.where(F.col("event_month").isin(around))
+    staged = stage(ticks).withColumn("hour", hour)
+    new = staged.join(held.select("id"), "id", "left_anti").select("symbol", "hour").distinct().persist()
+
+    def hours(first: int) -> DataFrame:
+        return new.select("symbol", F.explode(F.sequence(F.col("hour") + first, F.col("hour") + 1)).alias("hour")).distinct()
+
+    again = rolling_marts(staged.join(hours(-1), ["symbol", "hour"], "left_semi").drop("hour"))
+    again = again.withColumn("hour", hour).join(hours(0), ["symbol", "hour"], "left_semi").drop("hour")
+    old = held.select(F.col("id").alias("old_id"), F.struct(*ROLLING_VALUES).alias("old"))
+    compared = again.join(old, F.col("id") == F.col("old_id"), "left").withColumns({
+        "change": F.when(F.col("old_id").isNull(), "new").when(~F.col("old").eqNullSafe(F.struct(*ROLLING_VALUES)), "changed"),
+        "event_month": utc_month(F.col("event_timestamp"))})
+    made = store.write("changes", compared.where("change is not null").drop("old_id", "old"), *ROLLING_ORDER)
+    new.unpersist()
+    changes = store.written(made)
+    if made.months:
+        slices = {month: store.folders("rolling").get(month, []) for month in made.months}
+        kept = store.read("rolling").where(F.col("event_month").isin(made.months)).join(changes.select("id"), "id", "left_anti")
+        store.publish(store.write("rolling", kept.unionByName(changes.drop("change")), *ROLLING_ORDER), replacing={"rolling": slices})
+    return changes.select("id", "symbol", "event_timestamp", "change", F.col("price").alias("actual_price"), "volume", *ROLLING_VALUES)
+
+
+def _with_neighbours(month: str) -> tuple[str, str, str]:
+    """The month itself, the one before and the one after."""
+    start, end = month_bounds(month)
+    return month_label(start - _dt.timedelta(days=1)), month, month_label(end)
 
 
 def mart_freshness(spark: SparkSession, marts_root: str) -> DataFrame:
@@ -96,20 +142,16 @@ def mart_freshness(spark: SparkSession, marts_root: str) -> DataFrame:
     The refresh time is the UTC stamp in the version name; each mart costs one
     small aggregate.
     """
-    version = (sinks.read_text(spark, f"{marts_root}/{sinks.POINTER}") or "").strip()
+    version = MonthlyStore(spark, marts_root).state()["version"]
     if not version:
         raise FileNotFoundError(f"no marts published under {marts_root}")
-    refreshed = _dt.datetime.strptime(version[2:].split("-")[0], "%Y%m%dT%H%M%S%f").replace(tzinfo=_dt.timezone.utc)
-    parts = []
-    for name in MARTS:
-        mart = spark.read.parquet(f"{marts_root}/{version}/{name}")
-        parts.append(mart.agg(F.lit(name).alias("mart"), F.lit(version).alias("version"),
-                              F.count(F.lit(1)).alias("rows"),
-                              F.max(MART_TIME_COLUMNS[name]).alias("newest_event_at")))
+    refreshed = _dt.datetime.strptime(version.split("-")[0], "%Y%m%dT%H%M%S%f").replace(tzinfo=_dt.timezone.utc)
+    parts = [read_mart(spark, marts_root, name).agg(F.lit(name).alias("mart"), F.lit(version).alias("version"), F.count(F.lit(1)).alias("rows"),
+                                                    F.max(time).alias("newest_event_at")) for name, (_, _, time) in MARTS.items()]
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
-    refreshed_at = F.lit(refreshed.strftime("%Y-%m-%dT%H:%M:%S.%fZ")).cast("timestamp")
+    refreshed_at = lit_instant(refreshed)
     lag = (F.unix_micros(refreshed_at) - F.unix_micros(F.col("newest_event_at"))) / F.lit(1_000_000.0)
     return out.select("mart", "version", "rows", "newest_event_at", refreshed_at.alias("refreshed_at"),
                       lag.alias("lag_seconds"))

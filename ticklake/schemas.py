@@ -48,31 +48,8 @@ MINUTE_BARS = StructType([
 
 BAR_COLUMNS = [f.name for f in MINUTE_BARS.fields]
 
-BAR_STRUCT = StructType([StructField(f, DoubleType()) for f in BAR_VALUE_FIELDS])
-
 WATCHLISTS = StructType([
     StructField("list_name", StringType()),
     StructField("symbols", StringType()),
     StructField("updated_at", TimestampType()),
 ])
-
-QUOTE_MESSAGES = StructType([
-    StructField("fetch_id", LongType()),
-    StructField("key", StringType()),
-    StructField("value", StringType()),
-])
-
-REJECTS = StructType([
-    StructField("partition", IntegerType()),
-    StructField("offset", LongType()),
-    StructField("reason", StringType()),
-    StructField("value", StringType()),
-])
-
-OUTCOMES = StructType([
-    StructField("partition", IntegerType()),
-    StructField("offset", LongType()),
-    StructField("outcome", StringType()),
-    StructField("symbol", StringType()),
-    StructField("event_timestamp", TimestampType()),
-])

@@ -31,22 +31,3 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
 def read_named(spark: SparkSession, base: str, name: str) -> DataFrame:
     return read_table(spark, table_path(base, name), name)
 
-
-def read_raw_ticks(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path, "raw_ticks")
-
-
-def read_tick_messages(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path, "tick_messages")
-
-
-def read_minute_bars(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path, "minute_bars")
-
-
-def read_watchlists(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path, "watchlists")
-
-
-def read_bar_frames(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path, "bar_frames")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticklake.operators import snapshots
-from ticklake.sources import sinks
+from ticklake.sources import files
 from ticklake.sources.messages import read_bar_stream
 
 # monotonically_increasing_id: the task's number above these bits, the row's place in the task below.
@@ -33,7 +33,7 @@ class StreamSnapshots:
 
     def stream_id(self) -> str:
         if self._stream_id is None:
-            meta = sinks.read_text(self.spark, f"{self.checkpoint}/metadata")
+            meta = files.read_text(self.spark, f"{self.checkpoint}/metadata")
             self._stream_id = json.loads(meta)["id"] if meta else "batch"
         return self._stream_id
 
@@ -47,7 +47,7 @@ class StreamSnapshots:
         messages = snapshots.quote_messages(snapshots.quote_snapshots(bars, self.symbols))
         bounds = bars.agg(F.min("fetch_id").alias("lo"), F.max("fetch_id").alias("hi")).first()
         next_offset = 0
-        if bounds.lo is not None and sinks.path_exists(self.spark, self.topic):
+        if bounds.lo is not None and files.path_exists(self.spark, self.topic):
             others = self.spark.read.parquet(self.topic).where(
                 ~((F.col("stream") == self.stream_id()) & (F.col("batch") == batch_id)))
             last = others.agg(F.max("offset")).first()[0]
@@ -87,6 +87,6 @@ class StreamSnapshots:
 
     def messages(self) -> DataFrame:
         """Every emitted message: ``(fetch_id, key, value)``."""
-        if not sinks.path_exists(self.spark, self.topic):
+        if not files.path_exists(self.spark, self.topic):
             return self.spark.createDataFrame([], "fetch_id bigint, key string, value string")
         return self.spark.read.parquet(self.topic).select("fetch_id", "key", "value")
