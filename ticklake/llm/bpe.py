@@ -21,6 +21,8 @@ CHUNK, SHORTEST, REMEMBERED = 2048, 256, 1 << 22
 _PIECE = 1 << 20
 _WINDOW = 32
 _STEP = np.uint64(0xD6E8FEB86659FD93)
+# The split pattern runs out of stack on white space of some 500,000 characters. \s of re also has \x1c to \x1f, which are none here.
+_LONG_BLANK = re.compile(r"[^\S\x1c-\x1f]{20000,}")
 # A space between two visible characters always starts a new word for SPLIT, whatever stands around it.
 _JOINT = re.compile(r"(?<=\S) (?=\S)")
 
@@ -74,7 +76,20 @@ class ChunkEncoder:
         self.held = 0
 
     def _plain(self, text: str) -> np.ndarray:
-        return np.array(self.encoding.encode(text, allowed_special="all"), dtype="<u4")
+        """Ids of a text in one go.
+
+        Very long white space is one piece for the split pattern, without its
+        last character if a word follows, so it is merged without the pattern.
+        """
+        ids, start = [], 0
+        for blank in _LONG_BLANK.finditer(text):
+            end = blank.end()
+            if end < len(text) and not text.startswith(tuple(self.encoding.special_tokens_set), end):
+                end -= 1
+            ids += self.encoding.encode(text[start:blank.start()], allowed_special="all")
+            ids += self.encoding._encode_single_piece(text[blank.start():end])
+            start = end
+        return np.array(ids + self.encoding.encode(text[start:], allowed_special="all"), dtype="<u4")
 
     def _chunk(self, chunk: str) -> tuple[int, int, np.ndarray]:
         """First and last joint of a chunk, and the ids of what lies between: these are the same in every text."""
@@ -143,18 +158,6 @@ def encode_documents(documents: DataFrame, vocabulary: str) -> DataFrame:
     return documents.withColumn("tokens", F.pandas_udf(encode, "ids binary, decoded string")("text"))
 
 
-def decode_tokens(tokens: DataFrame, vocabulary: str) -> DataFrame:
-    """Add ``decoded``, the text that ``ids`` stand for. Null ids give an empty text."""
-    shared = _shared_vocabulary(tokens.sparkSession, vocabulary)
-
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = _worker_encoder(shared.value)
-        for rows in batches:
-            yield pd.Series([encoder.decode(np.frombuffer(ids or b"", dtype="<u4")) for ids in rows], dtype=object)
-
-    return tokens.withColumn("decoded", F.pandas_udf(decode, "string")("ids"))
-
-
 def _shared_vocabulary(spark: SparkSession, path: str) -> Broadcast:
     """The text of one vocabulary file, a few megabytes, for all executors."""
     with open(path, encoding="utf-8") as file:

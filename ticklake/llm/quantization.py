@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticklake.llm.staging import staged
+from ticklake.llm.vectors import whole_components
 
 #: Entries of a codebook at most: what one byte can name.
 ENTRIES = 256
@@ -138,8 +139,8 @@ def vector_codes(embeddings: DataFrame, scale: int = 1024, parts: int = 4, round
     and errors that 64 bits can't hold stop the job.
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    vectors = staged(embeddings.where(finite).select("vec_id", "label", F.transform(
-        "embedding", lambda x: F.floor(x.cast("double") * scale)).cast("array<long>").alias("vector")), "whole-vectors")
+    vectors = staged(embeddings.where(finite).select(
+        "vec_id", "label", whole_components(F.col("embedding"), scale).alias("vector")), "whole-vectors")
     books = first_codebooks(vectors, parts)
     for _ in range(rounds):
         books = moved_codebooks(vectors, books, parts)

@@ -9,14 +9,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticklake.llm.vectors import is_usable
+from ticklake.llm.vectors import is_usable, whole_components
 
 #: Rows of one index block, and queries that one task runs against it, about.
 BLOCK_ROWS, BLOCK_QUERIES = 16_384, 256
 #: Bits kept of each component; the rest is settled when boundary rows are scored exactly.
 SLICE_BITS = 7
-#: Components of this size or more could overflow a score.
-_LARGEST = 1 << 27
+#: Vectors whose components all stay below this size have scores that fit 64 bits; others are scored in numbers of any length.
+_SMALL = 1 << 27
 
 
 def _signed_digits(number: int) -> list[tuple[int, int]]:
@@ -111,41 +111,53 @@ class BitSlicedIndex:
         return self.ids[at][best], scores[best]
 
 
+def top_rows(ids: np.ndarray, rows: np.ndarray, queries: np.ndarray, query_ids: np.ndarray, k: int) -> pd.DataFrame:
+    """``query_id, vec_id, score`` of each query's k best rows.
+
+    Rows and queries with a large component are few. They are scored in
+    numbers of any length, all others through one index.
+    """
+    large, large_query = (np.abs(x).max(axis=1, initial=0) >= _SMALL for x in (rows, queries))
+    index = BitSlicedIndex(ids[~large], rows[~large])
+    wide = rows[large].astype(object)
+    found = []
+    for own, query, is_large in zip(query_ids, queries, large_query):
+        near, scores = (ids[:0], []) if is_large or not len(index.ids) else index.top(query, own, k)
+        others, exact = (ids, rows.astype(object)) if is_large else (ids[large], wide)
+        best = [*zip(near, map(int, scores)), *((i, score) for i, score in zip(others, exact @ query.astype(object)) if i != own)]
+        best = sorted(best, key=lambda row: (-row[1], row[0]))[:k]
+        found.append(pd.DataFrame({"query_id": own, "vec_id": [i for i, _ in best], "score": [score for _, score in best]}))
+    return pd.concat(found)
+
+
 def top_inner_products(embeddings: DataFrame, k: int = 10, scale: int = 1024, every: int = 100) -> DataFrame:
     """``query_id, rank, vec_id, score``: for each vector whose id is divisible by ``every``, its k best others.
 
     Components are ``floor(scale * x)``; the score is their exact inner
-    product, ties go to the smaller id. Blocks of queries meet blocks of rows,
-    each row once per query block. Null and empty vectors, those with null or
-    non-finite components and rows without an id take no part; neither do
-    components too large for a 64-bit score, nor vectors whose length is not
-    the usual one.
+    product, ties go to the smaller id. Vectors are compared with all of their
+    own length. Blocks of queries meet blocks of rows, each row once per query
+    block. Null and empty vectors, those with null or non-finite components and
+    rows without an id take no part. A component, or one of the best scores,
+    that 64 bits can't hold stops the job.
     """
-    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
-    fits = F.forall("embedding", lambda x: F.abs(x.cast("double") * scale) < _LARGEST)
-    rows = embeddings.where(is_usable(F.col("embedding")) & F.col("vec_id").isNotNull()).where(fits).select(F.col("vec_id").cast("long").alias("id"), whole.alias("row"))
-    sizes = rows.groupBy(F.size("row").alias("n")).agg(F.count("*").alias("rows"), F.count_if(F.col("id") % every == 0).alias("queries"))
-    usual = sizes.orderBy(F.desc("rows"), "n").first()
-    if usual is None:
-        return embeddings.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    rows = rows.where(F.size("row") == usual["n"])
-    blocks, query_blocks = math.ceil(usual["rows"] / BLOCK_ROWS), max(1, math.ceil(usual["queries"] / BLOCK_QUERIES))
+    rows = embeddings.where(is_usable(F.col("embedding")) & F.col("vec_id").isNotNull()).select(
+        F.col("vec_id").cast("long").alias("id"), whole_components(F.col("embedding"), scale).alias("row"), F.size("embedding").alias("length"))
+    size = rows.agg(F.count("*").alias("rows"), F.count_if(F.col("id") % every == 0).alias("queries")).first()
+    blocks, query_blocks = max(1, math.ceil(size["rows"] / BLOCK_ROWS)), max(1, math.ceil(size["queries"] / BLOCK_QUERIES))
 
     def dealt(own: str, count: int, other: str, others: int) -> DataFrame:
-        return rows.select("id", "row", F.pmod(F.xxhash64("id", "row"), F.lit(count)).cast("int").alias(own),
+        return rows.select("length", "id", "row", F.pmod(F.xxhash64("id", "row"), F.lit(count)).cast("int").alias(own),
                            F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other))
 
     def search(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(left) and len(right):
-            index = BitSlicedIndex(left["id"].to_numpy(), np.stack(left["row"].to_numpy()).astype(np.int64))
-            for query, row in zip(right["id"], right["row"]):
-                ids, scores = index.top(np.asarray(row, dtype=np.int64), query, k)
-                found.append(pd.DataFrame({"query_id": query, "vec_id": ids, "score": scores}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
-
-    candidates = dealt("block", blocks, "queries", query_blocks).groupBy("block", "queries")
-    queries = dealt("queries", query_blocks, "block", blocks).where(F.col("id") % every == 0).dropDuplicates(["id", "block"]).groupBy("block", "queries")
+        if not len(left) or not len(right):
+            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
+        one, two = (np.stack(side["row"].to_numpy()).astype(np.int64) for side in (left, right))
+        return top_rows(left["id"].to_numpy(), one, two, right["id"].to_numpy(), k)
+
+    met = ["length", "block", "queries"]
+    candidates = dealt("block", blocks, "queries", query_blocks).groupBy(*met)
+    queries = dealt("queries", query_blocks, "block", blocks).where(F.col("id") % every == 0).dropDuplicates(["id", "block"]).groupBy(*met)
     best = candidates.cogroup(queries).applyInPandas(search, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

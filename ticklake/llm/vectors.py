@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -24,6 +26,15 @@ def is_usable(vector: Column) -> Column:
     return F.coalesce(finite & (F.size(vector) > 0), F.lit(False))
 
 
+def whole_components(vector: Column, scale: int) -> Column:
+    """``floor(scale * x)`` of each component; one that 64 bits can't hold stops the job."""
+    def whole(x: Column) -> Column:
+        y = x.cast("double") * scale
+        return F.when(F.abs(y) < 2.0 ** 63, F.floor(y)).otherwise(F.raise_error(F.lit("a vector has a component too large for 64 bits")).cast("long"))
+
+    return F.transform(vector, whole)
+
+
 def learn_rotations(sample: np.ndarray, count: int, rounds: int = 30, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """Centre and ``count`` rotations by iterative quantisation.
 
@@ -91,16 +102,14 @@ def near_duplicate_vectors(embeddings: DataFrame, least: float = 0.95) -> DataFr
     ``n_links`` counts the other vectors with a cosine of ``least`` or more,
     ``component_id`` is the smallest ``vec_id`` reachable over such links, and
     ``kept`` marks the vector that names its group. Equal vectors are compared
-    once and counted each. Null, empty and zero vectors, those with a null or
-    non-finite component, and those whose length is not the usual one link with
-    nothing.
+    once and counted each. Null, empty and zero vectors and those with a null or
+    non-finite component link with nothing. Vectors link only with those of
+    their own length; each length has rotations and tables of its own.
     """
     vector = F.transform("embedding", lambda x: x.cast("double"))
     rows = embeddings.select("vec_id", F.when(is_usable(F.col("embedding")), vector).alias("vector"))
-    lengths = rows.where("vector is not null and vec_id is not null").groupBy(F.size("vector").alias("n")).count()
-    usual = lengths.orderBy(F.desc("count"), "n").first()
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
-    usable = (F.size("vector") == (usual["n"] if usual else -1)) & (F.col("norm") > 0) & (F.col("norm") < float("inf"))
+    usable = (F.col("norm") > 0) & (F.col("norm") < float("inf"))
     # two independent 64-bit hashes name a vector's value
     rows = rows.withColumn("norm", norm).withColumn("vector", F.when(usable & F.col("vec_id").isNotNull(), F.col("vector")))
     rows = rows.withColumn("value", F.when(F.col("vector").isNotNull(), F.struct(F.xxhash64("vector").alias("p"), F.xxhash64(F.lit(1), "vector").alias("q"))))
@@ -109,7 +118,9 @@ def near_duplicate_vectors(embeddings: DataFrame, least: float = 0.95) -> DataFr
     firsts = staged(groups.join(rows.select(F.col("vec_id").alias("first"), "norm", "vector", F.col("value").alias("own")),
                                 (F.col("id") == F.col("first")) & (F.col("value") == F.col("own")))
                     .select("id", "copies", "norm", "vector").dropDuplicates(["id"]), "distinct-vectors")
-    links = staged(vector_links(firsts, least), "vector-links")
+    lengths = sorted(row["n"] for row in firsts.select(F.size("vector").alias("n")).distinct().collect())
+    found = [vector_links(firsts.where(F.size("vector") == n), least) for n in lengths] or [vector_links(firsts, least)]
+    links = staged(reduce(DataFrame.unionAll, found), "vector-links")
     both = links.select(F.col("a").alias("node"), F.col("copies_b").alias("n")).unionAll(links.select(F.col("b").alias("node"), F.col("copies_a").alias("n")))
     reach = connected_components(links.select("a", "b"))
     found = (groups.join(both.groupBy("node").agg(F.sum("n").alias("n")), F.col("id") == F.col("node"), "left").drop("node")
