@@ -242,8 +242,7 @@ def ingest_outcomes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ingest_status(spark: SparkSession, base: str) -> DataFrame:
-    classified, winners = _winners(spark, base)
-    return ingest.ingest_status(classified, winners)
+    return ingest.status_before_load(_classified(spark, base), _raw(spark, base))
 
 
 def late_arrivals(spark: SparkSession, base: str) -> DataFrame:

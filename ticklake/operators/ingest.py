@@ -96,10 +96,11 @@ def classify(messages: DataFrame) -> DataFrame:
     (null when valid) and the coerced ``symbol``, ``price``, ``volume``,
     ``event_timestamp``.  Each step's results are evaluated once per record
     (see ``evaluate_once``), so later filters on ``reason`` do not re-parse.
-    Repeated deliveries of a record are identical and count once.
+    Repeated deliveries of a record are identical and count once.  They are
+    removed after decoding, so the text of valid records is never shuffled.
     """
     keep = ["partition", "offset", "kafka_timestamp", "value"]
-    recs = messages.dropDuplicates(["partition", "offset"]).select(*keep)
+    recs = messages.select(*keep)
     messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     strict, lenient = _single_value(F.col("value")), _single_value(_with_marked_tokens(F.col("value")))
     # One cast gives the object test (null for arrays and scalars) and the four fields (null when absent).
@@ -160,7 +161,7 @@ def classify(messages: DataFrame) -> DataFrame:
         F.when(ok, F.col("_price18")).cast("decimal(10,2)").alias("price"),
         F.when(ok, F.col("_volume")).alias("volume"),
         F.when(ok, F.col("_ts")).alias("event_timestamp"),
-    )
+    ).dropDuplicates(["partition", "offset"])
 
 
 def decoded_messages(classified: DataFrame) -> DataFrame:
@@ -261,6 +262,28 @@ def ingest_status(classified: DataFrame, winners: DataFrame) -> DataFrame:
         F.col("rejected").cast("bigint").alias("rejected"), "last_event_at")
 
 
+def status_before_load(classified: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ingest status a load would give, in one pass over the records.
+
+    ``stored`` are the keys of the tick table before the load.  Records are
+    reduced to one row per key and partition first; a key's new tick counts for
+    the partition whose record comes first.  Rejected records share an empty key.
+    """
+    valid = F.col("reason").isNull()
+    keys = [F.when(valid, F.col(c)).alias(c) for c in ("symbol", "event_timestamp")]
+    sent = classified.groupBy(*keys, "partition").agg(
+        F.count(F.lit(1)).alias("messages"), F.count_if(valid).alias("valid"),
+        F.max(F.when(valid, F.struct("offset", "event_timestamp"))).alias("last"))
+    have = stored.select("symbol", "event_timestamp", F.lit(None).cast(sent.schema["partition"].dataType).alias("partition"), F.lit(0).alias("messages"),
+                         F.lit(0).alias("valid"), F.lit(None).cast(sent.schema["last"].dataType).alias("last")).distinct()
+    first = F.min(F.coalesce("partition", F.lit(-1))).over(Window.partitionBy("symbol", "event_timestamp"))
+    counted = sent.unionAll(have).withColumn("is_new", (F.col("valid") > 0) & (F.col("partition") == first)).where("partition is not null")
+    return counted.groupBy("partition").agg(
+        F.sum("messages").alias("messages"), F.count_if("is_new").alias("stored"),
+        (F.sum("valid") - F.count_if("is_new")).alias("duplicate"), F.sum(F.col("messages") - F.col("valid")).alias("rejected"),
+        F.max("last").event_timestamp.alias("last_event_at"))
+
+
 def discarded_corrections(classified: DataFrame, stored: DataFrame) -> DataFrame:
     """Keys that were sent with more than one price or volume: how many versions, the one kept and the last one sent.
 
