@@ -16,7 +16,7 @@ WIDTHS = (7 * SECOND, 300 * SECOND, 3600 * SECOND, 10**14)
 def test_directions_alternate_over_equal_stretches(spark):
     sides = "=uu=d====" + "=" * 30 + "dduud="
     rows = [("A", at("2024-01-01 10:00:00") + dt.timedelta(minutes=7 * i), D({"u": 2, "d": 1, "=": 3}[s]), D({"u": 1, "d": 2, "=": 3}[s])) for i, s in enumerate(sides)]
-    rows += [(None if s == "B" else s, *row[1:]) for s in ("C",) for row in rows[:4]] + rows[:6]
+    rows += [("C", *row[1:]) for row in rows[:4]] + rows[:6]
     averages = spark.createDataFrame(rows, "symbol string, event_timestamp timestamp, moving_average_5m decimal(10,2), moving_average_15m decimal(10,2)")
     for width in WIDTHS:
         got = sorted((r.symbol, (r.event_timestamp - dt.datetime(2024, 1, 1, 10)) // dt.timedelta(minutes=7), r.direction) for r in sequences.average_crossovers(averages, width).collect())
