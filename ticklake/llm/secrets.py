@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from re import _constants as _ops
 from re import _parser
@@ -50,7 +50,7 @@ def trigram_query(pattern: str) -> list[frozenset[str]] | None:
             elif op in (_ops.MAX_REPEAT, _ops.MIN_REPEAT):
                 least, most, inner = arg
                 once = spelled(inner, [""])
-                parts = once if (least, most) == (1, 1) else ["", *once] if (least, most) == (0, 1) else [f"{t}\0{t}" for t in once] if least else ["\0"]
+                parts = once if (least, most) == (1, 1) else ["", *once] if (least, most) == (0, 1) else [f"{a}\0{b}" for a in once for b in once] if least else ["\0"]
             else:
                 parts = ["\0"]
             if len(texts) * len(parts) > _MANY:
@@ -86,28 +86,39 @@ def candidates(documents: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame |
     return staged(met.withColumnRenamed("doc_id", "found_id"), "secret-candidates"), scanned
 
 
-def _spans(text: Column, rule: Rule, order: int) -> Column:
-    """Spans of a rule's matches in code points; places come from the lengths of what lies between matches."""
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each number combined with all before it. Steps double their reach, so n numbers take n log n time."""
+    reaches = F.transform(F.sequence(F.lit(0), F.ceil(F.log2(F.size(values) + 1)).cast("int")), lambda k: F.pow(F.lit(2), k).cast("int"))
+    return F.aggregate(reaches, values, lambda so_far, reach: F.transform(
+        so_far, lambda x, i: F.when(i >= reach, combine(x, F.get(so_far, i - reach))).otherwise(x)))
+
+
+def _spans(text: Column, rule: Rule, order: int, length: Callable[[Column], Column]) -> Column:
+    """Spans of a rule's matches; places come from the lengths of what lies between matches."""
     pattern = F.lit(rule.pattern)
-    parts = F.arrays_zip(F.split(text, rule.pattern, -1).alias("gap"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("hit"),
-                         F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("part"))
-    none = F.array().cast("array<struct<start:int,rank:int,stop:int,kind:string>>")
+    parts = F.arrays_zip(F.transform(F.split(text, rule.pattern, -1), length).alias("gap"),
+                         F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), length).alias("hit"),
+                         F.transform(F.regexp_extract_all(text, pattern, F.lit(rule.group)), F.char_length).alias("part"))
 
-    def step(acc: Column, x: Column) -> Column:
-        start = acc["at"] + F.char_length(x["gap"])
-        stop = start + F.coalesce(F.char_length(x["hit"]), F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(order).alias("rank"), stop.alias("stop"), F.lit(rule.kind).alias("kind"))
-        found = F.when(F.char_length(x["part"]) >= rule.least, F.array_append(acc["found"], span)).otherwise(acc["found"])
-        return F.struct(stop.alias("at"), found.alias("found"))
+    def placed(parts: Column) -> Column:
+        stops = _running(F.transform(parts, lambda x: x["gap"] + F.coalesce(x["hit"], F.lit(0))), lambda a, b: a + b)
+        return F.filter(F.arrays_zip(parts.alias("match"), stops.alias("stop")), lambda x: x["match"]["part"] >= rule.least)
 
-    return F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("found")), step, lambda acc: acc["found"])
+    return F.transform(_once(parts, placed), lambda x: F.struct(
+        (x["stop"] - x["match"]["hit"]).alias("start"), F.lit(order).alias("rank"), x["stop"].alias("stop"), F.lit(rule.kind).alias("kind")))
 
 
-def find_secrets(documents: DataFrame, rules: Sequence[Rule] = RULES, column: str = "secrets") -> DataFrame:
+def find_secrets(documents: DataFrame, rules: Sequence[Rule] = RULES, column: str = "secrets",
+                 length: Callable[[Column], Column] = F.char_length) -> DataFrame:
     """Add ``column`` to every document: an array of ``start, rank, stop, kind`` by start, then by the rules' order.
 
-    Matches of a rule are leftmost and don't overlap; places count code points,
-    ``stop`` is exclusive. Rules whose pattern has mandatory trigrams are
+    Matches of a rule are leftmost and don't overlap; places count code points
+    (or what ``length`` measures), ``stop`` is exclusive. Rules whose pattern has mandatory trigrams are
     verified only in documents that an index of these trigrams returns; the
     others scan every text. Null and empty texts have no secrets. Rows that
     share an id, null included, are candidates together and are each verified.
@@ -119,7 +130,7 @@ def find_secrets(documents: DataFrame, rules: Sequence[Rule] = RULES, column: st
         rows = documents.join(found, documents["doc_id"].eqNullSafe(found["found_id"]), "left")
         kinds = F.coalesce(found["kinds"], kinds)
     none = F.array().cast("array<struct<start:int,rank:int,stop:int,kind:string>>")
-    spans = [F.when(text.rlike(r.pattern) if r in scanned else F.array_contains(kinds, r.kind), _spans(text, r, order[r.kind])).otherwise(none)
+    spans = [F.when(text.rlike(r.pattern) if r in scanned else F.array_contains(kinds, r.kind), _spans(text, r, order[r.kind], length)).otherwise(none)
              for r in rules]
     return rows.select(*[documents[c] for c in documents.columns], F.array_sort(F.concat(*spans)).alias(column))
 
@@ -138,14 +149,25 @@ def secret_report(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFr
 
 
 def redact_secrets(documents: DataFrame, rules: Sequence[Rule] = RULES, mark: str = "[secret]") -> DataFrame:
-    """Replace every secret by ``mark``; overlapping ones by one. Other columns and rows stay; ``n_chars`` follows the text."""
-    def step(acc: Column, s: Column) -> Column:
-        clear = F.concat(acc["out"], F.substring(F.col("text"), acc["at"] + 1, s["start"] - acc["at"]), F.lit(mark))
-        return F.struct(F.greatest(acc["at"], s["stop"]).alias("at"), F.when(s["start"] < acc["at"], acc["out"]).otherwise(clear).alias("out"))
-
-    rest = lambda acc: F.concat(acc["out"], F.substring(F.col("text"), acc["at"] + 1, F.char_length("text")))
-    clean = F.aggregate("secrets_found_", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step, rest)
-    out = find_secrets(documents, rules, "secrets_found_").withColumn("text", F.when(F.size("secrets_found_") > 0, clean).otherwise(F.col("text")))
+    """Replace every secret by ``mark``; overlapping ones by one.
+
+    Other columns and rows stay, null and empty texts too; ``n_chars`` follows the text.
+    """
+    def clean(doc: Column) -> Column:
+        """Join what lies between secrets. Places count bytes, which can be cut without reading the text from its start."""
+        reached = _running(F.transform(doc["secrets"], lambda s: s["stop"]), F.greatest)
+
+        def before(s: Column, i: Column, reached: Column) -> Column:
+            at = F.when(i > 0, F.get(reached, i - 1)).otherwise(F.lit(0))
+            return F.when(s["start"] >= at, F.concat(F.substring(doc["bytes"], at + 1, s["start"] - at).cast("string"), F.lit(mark))).otherwise("")
+
+        return _once(reached, lambda reached: F.concat(
+            F.array_join(F.transform(doc["secrets"], lambda s, i: before(s, i, reached)), ""),
+            F.substring(doc["bytes"], F.element_at(reached, -1) + 1, F.octet_length(doc["bytes"])).cast("string")))
+
+    whole = F.struct(F.col("text").cast("binary").alias("bytes"), F.col("secrets_found_").alias("secrets"))
+    out = find_secrets(documents, rules, "secrets_found_", F.octet_length).withColumn(
+        "text", F.when(F.size("secrets_found_") > 0, _once(whole, clean)).otherwise(F.col("text")))
     if "n_chars" in documents.columns:
         kind = documents.schema["n_chars"].dataType
         out = out.withColumn("n_chars", F.when(F.size("secrets_found_") > 0, F.char_length("text").cast(kind)).otherwise(F.col("n_chars")))
