@@ -23,6 +23,11 @@ def micros(ts: Column) -> Column:
     return F.unix_micros(ts)
 
 
+def minute_start(ts: Column) -> Column:
+    """Start of the minute that holds the instant."""
+    return F.timestamp_micros(micros(ts) - F.pmod(micros(ts), F.lit(MICROS_PER_MINUTE)))
+
+
 def utc_wall(ts: Column) -> Column:
     """The UTC wall-clock time of an instant, as ``timestamp_ntz``.
 

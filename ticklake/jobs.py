@@ -21,7 +21,7 @@ from ticklake.functions.timeutil import lit_instant, month_bounds, now_utc
 from ticklake.operators import bars, ingest, movers, quality, rolling, sequences, serving, snapshots
 from ticklake.operators.staging import stage
 from ticklake.plans import load as loader
-from ticklake.plans import publishing, refresh
+from ticklake.plans import publishing, refresh, repair
 from ticklake.session import ensure_utc, new_run_dir
 from ticklake.sources import sinks
 from ticklake.sources.tables import read_named, table_path
@@ -328,6 +328,26 @@ def incremental_mart_refresh(spark: SparkSession, base: str) -> DataFrame:
     return refresh.update_marts(spark, sinks.read_tick_table(spark, table), f"{run}/marts", load.months)
 
 
+def _table_with_marts(spark: SparkSession, base: str, name: str) -> tuple[str, str]:
+    run = new_run_dir(spark, name)
+    table = _seeded_table(spark, base, run)
+    refresh.refresh_marts(spark, sinks.read_tick_table(spark, table), f"{run}/marts", AS_OF)
+    return table, f"{run}/marts"
+
+
+def recover_missed_ticks(spark: SparkSession, base: str) -> DataFrame:
+    """Load the messages, then fill what the tick table still misses from the bar history; returns the recovered ticks."""
+    table, marts = _table_with_marts(spark, base, "recover_missed_ticks")
+    recovered = repair.recover_missed_ticks(spark, _messages(spark, base), consolidated_bars(spark, base), _accepted(spark, base), table, lit_instant(now_utc()), marts)
+    return recovered.select("symbol", "event_timestamp", "price", "volume", "event_month")
+
+
+def apply_corrections(spark: SparkSession, base: str) -> DataFrame:
+    """Load the messages, then put in the last version of every tick; returns the tick table."""
+    table, marts = _table_with_marts(spark, base, "apply_corrections")
+    return repair.apply_corrections(spark, _messages(spark, base), table, lit_instant(now_utc()), marts)
+
+
 # Bars and quote snapshots
 
 def _bars(spark: SparkSession, base: str) -> DataFrame:
@@ -363,6 +383,14 @@ def watchlist_correlations(spark: SparkSession, base: str) -> DataFrame:
     return bars.correlations(_history(spark, base), _accepted(spark, base))
 
 
+def audit_tick_prices(spark: SparkSession, base: str) -> DataFrame:
+    return bars.audited_ticks(_staged(spark, base), _history(spark, base))
+
+
+def watchlist_index(spark: SparkSession, base: str) -> DataFrame:
+    return bars.watchlist_index(_staged(spark, base), _accepted(spark, base))
+
+
 def drop_empty_bars(spark: SparkSession, base: str) -> DataFrame:
     return snapshots.drop_empty_bars(_bars(spark, base))
 

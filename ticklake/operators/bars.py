@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticklake.functions.timeutil import utc_date
+from ticklake.functions.numeric import price_cents, round_double_2, truncate_to_long
+from ticklake.functions.symbols import staged_symbol
+from ticklake.functions.timeutil import minute_start, utc_date, utc_month
+from ticklake.operators.ingest import MAX_SYMBOL_LENGTH
 from ticklake.operators.snapshots import drop_empty_bars, present
 from ticklake.schemas import BAR_VALUE_FIELDS
 
@@ -80,3 +83,75 @@ def correlations(history: DataFrame, symbols: list[str]) -> DataFrame:
         ((F.min(x) < F.max(x)) & (F.min(y) < F.max(y))).alias("moves"))
     inside = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("correlation")))
     return reduced.where("minutes > 1").select("symbol_a", "symbol_b", "minutes", F.when(F.col("moves"), inside).alias("correlation"))
+
+
+def audited_ticks(staged: DataFrame, history: DataFrame) -> DataFrame:
+    """Ticks outside the price range that the market reported for their minute, per UTC day and symbol.
+
+    A tick is checked if its symbol has a bar of its minute whose low and high
+    are usable prices. Its deviation is how far it lies outside them, in percent
+    of the nearer one; 0 inside. Equal deviations are counted before the
+    shuffle, and the exact median is read off their running count.
+    """
+    low, high = (price_cents(round_double_2(F.col(c)).try_cast("decimal(10,2)")) for c in ("low", "high"))
+    ranges = history.select(F.col("symbol").alias("bar_symbol"), F.col("bar_timestamp"), low.alias("low"), high.alias("high")).where("low > 0 and low <= high")
+    price = price_cents(F.col("price"))
+    outside = F.when(price < F.col("low"), (F.col("low") - price) * 100.0 / F.col("low")).when(price > F.col("high"), (price - F.col("high")) * 100.0 / F.col("high"))
+    deviation = F.when(F.col("low").isNotNull(), F.coalesce(outside, F.lit(0.0)))
+    checked = staged.join(ranges, (F.col("symbol") == F.col("bar_symbol")) & (minute_start(F.col("event_timestamp")) == F.col("bar_timestamp")), "left")
+    counted = checked.groupBy(utc_date(F.col("event_timestamp")).alias("day"), "symbol", deviation.alias("deviation")).agg(F.count(F.lit(1)).alias("n"))
+    known = F.when(F.col("deviation").isNotNull(), F.col("n")).otherwise(0)
+    group = Window.partitionBy("day", "symbol")
+    ranked = counted.select("*", known.alias("known"), F.sum(known).over(group).alias("total"), F.sum(known).over(group.orderBy("deviation")).alias("up_to"))
+    middle = [F.min(F.when(F.col("up_to") * 2 >= F.col("total") + more, F.col("deviation"))) for more in (0, 1)]
+    return ranked.groupBy("day", "symbol").agg(
+        F.sum("n").alias("ticks"), F.sum("known").alias("checked"), F.sum(F.when(F.col("deviation") > 0, F.col("n")).otherwise(0)).alias("outside"),
+        ((middle[0] + middle[1]) / 2).alias("median_deviation"), F.max("deviation").alias("max_deviation"))
+
+
+def missed_ticks(history: DataFrame, stored: DataFrame, symbols: list[str]) -> DataFrame:
+    """A tick for every traded minute of a listed symbol in which none is stored: the bar's close and volume at its start.
+
+    Any stored tick covers its minute, whatever its values and however its
+    symbol is padded. A bar without a usable close, or with no volume, gives no tick.
+    """
+    listed = [symbol for symbol in symbols if len(symbol) <= MAX_SYMBOL_LENGTH]
+    price, volume = round_double_2(F.col("close")).try_cast("decimal(10,2)"), truncate_to_long(F.col("volume"))
+    found = history.where(F.col("symbol").isin(listed) & (F.col("volume") > 0)).select(
+        "symbol", F.col("bar_timestamp").alias("event_timestamp"), price.alias("price"), volume.alias("volume"),
+        utc_month(F.col("bar_timestamp")).alias("event_month")).where("price is not null and volume is not null")
+    # a bar covers the minute after its own time, which need not be a full minute: its tick lies in one of two
+    at = F.col("event_timestamp")
+    covered = stored.select(staged_symbol(F.col("symbol")).alias("covered_symbol"), minute_start(at).alias("covered"), at.alias("tick_at")).where(F.col("covered_symbol").isin(listed))
+    nearby = covered.select("covered_symbol", "tick_at", F.explode(F.array("covered", F.col("covered") - F.expr("INTERVAL 1 MINUTE"))).alias("covered"))
+    inside = (F.col("tick_at") >= at) & (F.col("tick_at") < at + F.expr("INTERVAL 1 MINUTE"))
+    return found.join(nearby, (F.col("symbol") == F.col("covered_symbol")) & (minute_start(at) == F.col("covered")) & inside, "left_anti")
+
+
+def watchlist_index(staged: DataFrame, symbols: list[str]) -> DataFrame:
+    """How the prices of listed symbols moved on average, minute by minute, as one line that starts at 100.
+
+    It starts in the first minute in which every listed symbol that ever traded
+    has a price; each then counts with its latest price, however old. Ticks are
+    reduced to one price per symbol and minute first. Prices are carried
+    forward within a day, and each day opens with the last prices before it, so
+    no task holds more than a symbol's days or the minutes of one day.
+    """
+    at = F.col("event_timestamp")
+    closes = staged.where(F.col("symbol").isin(list(symbols)) & (F.col("price") > 0) & at.isNotNull()).groupBy("symbol", minute_start(at).alias("minute")).agg(
+        F.max_by(price_cents(F.col("price")), F.struct(at, -F.col("id"))).alias("close"))
+    minutes = closes.groupBy("minute").agg(F.map_from_entries(F.collect_list(F.struct("symbol", "close"))).alias("closes"))
+    listed = F.explode(F.array(*map(F.lit, symbols)) if symbols else F.array().cast("array<string>"))
+    grid = minutes.select("minute", utc_date(F.col("minute")).alias("day"), "closes", listed.alias("symbol")).select(
+        "minute", "day", "symbol", F.try_element_at("closes", F.col("symbol")).alias("close"))
+    earlier = Window.partitionBy("symbol").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    opening = grid.groupBy("symbol", "day").agg(F.max_by("close", F.when(F.col("close").isNotNull(), F.col("minute"))).alias("close")).select(
+        "symbol", "day", F.last("close", ignorenulls=True).over(earlier).alias("opening"))
+    so_far = Window.partitionBy("symbol", "day").orderBy("minute").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    carried = grid.withColumn("price", F.last("close", ignorenulls=True).over(so_far)).join(opening, ["symbol", "day"]).withColumn("price", F.coalesce("price", "opening"))
+    lines = carried.groupBy("minute").agg(F.array_sort(F.collect_list(F.when(F.col("price").isNotNull(), F.struct("symbol", "price")))).alias("prices"), F.count("close").alias("updated"))
+    # symbols only ever join, so the base is the earliest minute with the most prices
+    base = lines.agg(F.max_by(F.struct("minute", "prices"), F.struct(F.size("prices"), -F.unix_micros("minute"))).alias("base")).scalar()
+    ratios = F.zip_with("prices", "base.prices", lambda now, then: now["price"] / then["price"])
+    return lines.withColumn("base", base).where(F.col("minute") >= F.col("base.minute")).select(
+        "minute", (F.aggregate(ratios, F.lit(0.0), lambda total, x: total + x) * 100 / F.size("prices")).alias("index_value"), "updated")

@@ -302,6 +302,19 @@ def discarded_corrections(classified: DataFrame, stored: DataFrame) -> DataFrame
         F.col("newest.price").alias("last_price"), F.col("newest.volume").alias("last_volume"))
 
 
+def corrections(classified: DataFrame, stored: DataFrame, replaced_at: Column) -> DataFrame:
+    """Stored ticks whose last valid record has another price or volume, with both versions.
+
+    ``stored`` are rows of the tick table. The last record is the one with the
+    highest partition and offset, also if it repeats an earlier version.
+    """
+    last = classified.where(F.col("reason").isNull()).groupBy("symbol", "event_timestamp").agg(
+        F.max(F.struct("partition", "offset", "price", "volume")).alias("last"))
+    new = [F.col("last.price").alias("new_price"), F.col("last.volume").alias("new_volume")]
+    return stored.join(last, ["symbol", "event_timestamp"]).where("price is distinct from last.price or volume is distinct from last.volume").select(
+        "symbol", "event_timestamp", "price", "volume", *new, replaced_at.cast("timestamp").alias("replaced_at"), "event_month")
+
+
 def ingest(messages: DataFrame, stored: DataFrame, ingested_at: Column) -> DataFrame:
     """The tick table after a load: the stored rows plus one new row per new key."""
     winners = resolve(classify(messages), stored)

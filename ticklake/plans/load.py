@@ -65,28 +65,35 @@ def load_messages(spark: SparkSession, messages: DataFrame, table: str, ingested
     """
     classified = ingest.classify(messages).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        rejects = ingest.rejected_messages(classified)
-        if on_error == "fail":
-            first = rejects.orderBy("partition", "offset").first()
-            if first is not None:
-                raise InvalidMessage(first.partition, first.offset, first.reason)
-        months = touched_months(classified)
-        winners = ingest.resolve(classified, stored_keys(spark, table, months)).persist(
-            StorageLevel.MEMORY_AND_DISK)
-        try:
-            load = load_id(classified) if quarantine or status else None
-            if quarantine:
-                _write_once(rejects, f"{quarantine}/load={load}")
-            if status:
-                _write_once(ingest.ingest_status(classified, winners), f"{status}/load={load}")
-            sinks.append_ticks(ingest.new_tick_rows(winners, ingested_at), table)
-        finally:
-            winners.unpersist()
-        return LoadResult(table, months)
+        return load_classified(spark, classified, table, ingested_at, quarantine=quarantine, status=status, on_error=on_error)
     finally:
         classified.unpersist()
 
 
+def load_classified(spark: SparkSession, classified: DataFrame, table: str, ingested_at: Column, *,
+                    quarantine: str | None = None, status: str | None = None,
+                    on_error: str = "quarantine") -> LoadResult:
+    """``load_messages`` for records that are classified already; they are read several times, so persist them."""
+    rejects = ingest.rejected_messages(classified)
+    if on_error == "fail":
+        first = rejects.orderBy("partition", "offset").first()
+        if first is not None:
+            raise InvalidMessage(first.partition, first.offset, first.reason)
+    months = touched_months(classified)
+    winners = ingest.resolve(classified, stored_keys(spark, table, months)).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        load = load_id(classified) if quarantine or status else None
+        if quarantine:
+            _write_once(rejects, f"{quarantine}/load={load}")
+        if status:
+            _write_once(ingest.ingest_status(classified, winners), f"{status}/load={load}")
+        sinks.append_ticks(ingest.new_tick_rows(winners, ingested_at), table)
+    finally:
+        winners.unpersist()
+    return LoadResult(table, months)
+
+
 class InvalidMessage(RuntimeError):
     """Raised by a strict load at the first invalid record."""
 

@@ -36,6 +36,7 @@ log = logging.getLogger(__name__)
 STAGING_VIEW = "staged_ticks"
 SPIKE_VALUES = ["average_volume_last_hour", "spike_ratio", "is_volume_spike"]
 ROLLING_VALUES = ["moving_average_5m", "moving_average_15m", *SPIKE_VALUES]
+TICK_VALUES = ["price", "volume"]
 ROLLING_ORDER = ("symbol", "event_timestamp")
 
 
@@ -93,9 +94,9 @@ def replace_month(spark: SparkSession, ticks: DataFrame, marts_root: str, month:
 
 
 def update_marts(spark: SparkSession, ticks: DataFrame, marts_root: str, months: list[str] | None = None) -> DataFrame:
-    """Bring both rolling marts up to date with ticks they don't hold yet; returns the rows that are new or changed.
+    """Bring both rolling marts up to date with ticks they don't hold yet, or hold with another price or volume; returns the rows that are new or changed.
 
-    ``months`` are the UTC months that may hold new ticks (default: all).  A
+    ``months`` are the UTC months that may hold such ticks (default: all).  A
     new tick enters the frames of its symbol's ticks up to an hour later.  Only
     the hours around new ticks are computed again, from them and the hour
     before; rows that come out as they were are left alone.  The months with
@@ -109,16 +110,17 @@ def update_marts(spark: SparkSession, ticks: DataFrame, marts_root: str, months:
         around = sorted({label for month in months for label in _with_neighbours(month)})
         ticks, held = ticks.where(F.col("event_month").isin(around)), held.where(F.col("event_month").isin(around))
     staged = stage(ticks).withColumn("hour", hour)
-    new = staged.join(held.select("id"), "id", "left_anti").select("symbol", "hour").distinct().persist()
+    known = held.select(F.col("id").alias("held_id"), F.struct(*TICK_VALUES).alias("held_values"))
+    new = staged.join(known, (F.col("id") == F.col("held_id")) & F.struct(*TICK_VALUES).eqNullSafe(F.col("held_values")), "left_anti").select("symbol", "hour").distinct().persist()
 
     def hours(first: int) -> DataFrame:
         return new.select("symbol", F.explode(F.sequence(F.col("hour") + first, F.col("hour") + 1)).alias("hour")).distinct()
 
     again = rolling_marts(staged.join(hours(-1), ["symbol", "hour"], "left_semi").drop("hour"))
     again = again.withColumn("hour", hour).join(hours(0), ["symbol", "hour"], "left_semi").drop("hour")
-    old = held.select(F.col("id").alias("old_id"), F.struct(*ROLLING_VALUES).alias("old"))
+    old = held.select(F.col("id").alias("old_id"), F.struct(*TICK_VALUES, *ROLLING_VALUES).alias("old"))
     compared = again.join(old, F.col("id") == F.col("old_id"), "left").withColumns({
-        "change": F.when(F.col("old_id").isNull(), "new").when(~F.col("old").eqNullSafe(F.struct(*ROLLING_VALUES)), "changed"),
+        "change": F.when(F.col("old_id").isNull(), "new").when(~F.col("old").eqNullSafe(F.struct(*TICK_VALUES, *ROLLING_VALUES)), "changed"),
         "event_month": utc_month(F.col("event_timestamp"))})
     made = store.write("changes", compared.where("change is not null").drop("old_id", "old"), *ROLLING_ORDER)
     new.unpersist()
