@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ticklake.operators import ingest, snapshots
+from ticklake.plans import publishing
+from ticklake.plans.load import InvalidMessage
 from ticklake.sources import sinks
 from ticklake.sources.tables import read_named
 from ticklake.streaming.ingest import StreamIngest
@@ -120,11 +122,63 @@ def test_crash_around_the_append_loses_nothing(setup, monkeypatch, moment):
     assert sorted(tuple(r) for r in load.status().collect()) == setup["status"]
 
 
-def test_strict_mode_stops_without_writing(setup):
+def test_strict_mode_keeps_what_came_before(setup):
     load = new_load(setup, "strict", on_error="fail")
-    with pytest.raises(Exception, match="invalid record at partition"):
-        load.run_available(setup["source"], max_files_per_trigger=1)
-    assert rows(load.ticks()) == rows(setup["raw"])
+    taken = setup["raw"]
+    for piece in range(4):
+        classified = ingest.classify(setup["spark"].read.parquet(f"{setup['source']}/part-{piece:03d}.parquet"))
+        bad = classified.where("reason is not null").agg(F.min(F.struct("partition", "offset")).alias("at")).first().at
+        before = classified if bad is None else classified.where(F.struct("partition", "offset") < F.struct(F.lit(bad.partition), F.lit(bad.offset).cast("long")))
+        taken = taken.unionByName(ingest.new_tick_rows(ingest.resolve(before, taken), F.current_timestamp()))
+        if bad is not None:
+            break
+    for _ in range(2):  # starting again stops at the same record
+        with pytest.raises(Exception, match=f"invalid record at partition {bad.partition} offset {bad.offset}"):
+            load.run_available(setup["source"], max_files_per_trigger=1)
+        assert rows(load.ticks()) == rows(taken)
+    lenient = StreamIngest(setup["spark"], load.table, load.work)
+    lenient.run_available(setup["source"], max_files_per_trigger=1)
+    assert rows(lenient.ticks()) == setup["table"]
+    assert rows(lenient.quarantined(), ["partition", "offset", "reason", "value"]) == setup["rejects"]
+    assert sorted(tuple(r) for r in lenient.status().collect()) == setup["status"]
+
+
+def test_strict_mode_stores_valid_records_before_the_bad_one(spark):
+    """Made-up records of which the third is broken."""
+    from helpers import at, ticks
+    from ticklake import schemas
+
+    root = tempfile.mkdtemp(prefix="ticklake-strict-")
+    sinks.seed_tick_table(ticks(spark, [(-1, "Z", 1, 1, "2024-01-01 10:00:00")]), f"{root}/ticks")
+    values = [f'{{"symbol": "{s}", "price": 1, "volume": 1, "timestamp": "2024-01-01T10:00:00Z"}}' for s in "ABCD"]
+    values[2] = "broken"
+    batch = spark.createDataFrame([("stock_ticks", 0, i, at("2024-01-01 10:00:01"), None, v) for i, v in enumerate(values)], schemas.TICK_MESSAGES)
+    strict = StreamIngest(spark, f"{root}/ticks", f"{root}/state", on_error="fail")
+    for _ in range(2):
+        with pytest.raises(InvalidMessage, match="offset 2"):
+            strict.process_batch(batch, 0)
+        assert {r.symbol for r in strict.ticks().collect()} == {"Z", "A", "B"}
+    lenient = StreamIngest(spark, f"{root}/ticks", f"{root}/state")
+    lenient.process_batch(batch, 0)
+    assert sorted(r.symbol for r in lenient.ticks().collect()) == ["A", "B", "D", "Z"]
+    assert [tuple(r)[1:5] for r in lenient.status().collect()] == [(4, 3, 0, 1)]
+
+
+def test_streamed_quotes_are_sent_to_kafka(spark, monkeypatch):
+    """The writer is replaced, as no broker runs in tests; a batch that is run again sends the same messages."""
+    from test_bars import history
+
+    sent = []
+    monkeypatch.setattr(publishing, "publish_messages", lambda messages, topic, options: sent.append((topic, options, sorted((r.key, r.value) for r in messages.collect()))))
+    options = {"kafka.bootstrap.servers": "broker:9092"}
+    publisher = StreamSnapshots(spark, tempfile.mkdtemp(prefix="ticklake-kafka-"), ["A", "B"], kafka_topic="quotes", kafka_options=options)
+    fetch = history(spark, [(s, "2024-01-01 10:00:00", 1.0, 1.0, 1.0, 1.5, 3.0) for s in "ABC"])
+    publisher.process_batch(fetch, 0)
+    publisher.process_batch(fetch, 0)
+    publisher.process_batch(fetch, 1)
+    want = sorted((r.key, r.value) for r in publisher.messages().collect())
+    assert [key for key, _ in want] == ["A", "B"]
+    assert sent == [("quotes", options, want), ("quotes", options, want), ("quotes", options, [])]
 
 
 def test_stream_snapshots_emit_each_fetch_once(spark, data_root):

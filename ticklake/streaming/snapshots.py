@@ -5,7 +5,10 @@ folder keyed by stream and batch id, overwritten on replay), reduces every
 fetch in it to quote messages under the batch rules, skips fetches whose
 messages were already emitted by another batch (a fetch landed twice, or a
 restart), and writes the messages keyed by symbol to the topic folder for
-the batch.  The checkpoint commits only after the function returns.
+the batch.  With Kafka options they are then sent to a Kafka topic too; the
+folder tells which fetches are done.  The checkpoint commits only after the
+function returns, so a batch that a crash stopped is sent again, and loads
+pass over repeated messages.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticklake.operators import snapshots
+from ticklake.plans import publishing
 from ticklake.sources import files
 from ticklake.sources.messages import read_bar_stream
 
@@ -24,8 +28,10 @@ _PLACE_BITS = 33
 
 
 class StreamSnapshots:
-    def __init__(self, spark: SparkSession, work: str, symbols: list[str]):
+    def __init__(self, spark: SparkSession, work: str, symbols: list[str], *, kafka_topic: str = "stock_ticks",
+                 kafka_options: dict[str, str] | None = None):
         self.spark, self.work, self.symbols = spark, work, list(symbols)
+        self.kafka_topic, self.kafka_options = kafka_topic, kafka_options
         self.landed = f"{work}/landed_bars"
         self.topic = f"{work}/topic"
         self.checkpoint = f"{work}/checkpoint"
@@ -54,8 +60,10 @@ class StreamSnapshots:
             next_offset = 0 if last is None else last + 1
             emitted = others.where(F.col("fetch_id").between(bounds.lo, bounds.hi)).select("fetch_id")
             messages = messages.join(emitted.distinct(), "fetch_id", "left_anti")
-        self._numbered(messages, next_offset, f"{self.work}/ordered/{self._key(batch_id)}").write.mode("overwrite").parquet(
-            f"{self.topic}/{self._key(batch_id)}")
+        written = f"{self.topic}/{self._key(batch_id)}"
+        self._numbered(messages, next_offset, f"{self.work}/ordered/{self._key(batch_id)}").write.mode("overwrite").parquet(written)
+        if self.kafka_options:
+            publishing.publish_messages(self.spark.read.parquet(written), self.kafka_topic, self.kafka_options)
 
     def _numbered(self, messages: DataFrame, first: int, path: str) -> DataFrame:
         """Messages by fetch and key with gapless offsets from ``first``; their order is written to ``path`` before it is counted."""
