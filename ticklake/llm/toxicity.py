@@ -73,7 +73,8 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, usable: Column, per_
         values = shared.value[buckets]
         return buckets[values != 0], values[values != 0]
 
-    weights = FtrlLogistic(1 << BITS, alpha=0.1, l2=1.0).fit(hashed_rows(ngrams, scaled, "buckets"), updates=6000)
+    # settings, n-gram sizes and the two standard errors were chosen by cross-validation inside the folds that may be learnt
+    weights = FtrlLogistic(1 << BITS, alpha=0.3, l2=1.0).fit(hashed_rows(ngrams, scaled, "buckets"), updates=6000)
     return np.append(weights[:-1] * ratios, weights[-1])
 
 
