@@ -153,3 +153,16 @@ def test_arrival_delay_worked_case(spark):
     got = ingest.arrival_delay_by_hour(winners).withColumn("hour", F.unix_seconds("hour") - int(hour.timestamp()))
     assert sorted(map(tuple, got.collect())) == [
         (0, 0, 4, 1, 7200.0, 20.0), (0, 3600, 1, 0, -3.0, -3.0), (1, 0, 1, 0, 3600.0, 3600.0)]
+
+
+def test_loads_aggregate_keys_by_hash_and_sort_records_only_after_the_shuffle(spark):
+    def plan(df):
+        return df._jdf.queryExecution().executedPlan().toString()
+
+    classified = ingest.classified_ticks(messages(spark, CASE_D))
+    before_shuffle = plan(classified).rpartition("Exchange")[2]
+    assert "Sort" not in before_shuffle
+    known = spark.createDataFrame(classified.collect(), classified.schema)
+    stored = ticks(spark, [(1, "AAPL", 1, 1, "2024-02-01 00:00:00")])
+    for result in (ingest.resolve(known, stored), ingest.corrections(known, stored, now())):
+        assert "HashAggregate" in plan(result) and "SortAggregate" not in plan(result)
