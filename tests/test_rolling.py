@@ -1,3 +1,5 @@
+import re
+from decimal import ROUND_HALF_UP
 from decimal import Decimal as D
 
 import pytest
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 from helpers import rows_by, ticks
 from ticklake.operators import rolling
 from ticklake.operators.staging import stage
+from ticklake.plans import refresh
 
 CASE_A = [
     (1, "AAPL", 100.00, 100, "2024-01-01 10:00:00"),
@@ -113,3 +116,26 @@ def test_a_busy_hour_spreads_over_tasks(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", before)
     assert len(tasks) >= 4 and max(row["count"] for row in tasks) < 1800
+
+
+def test_code_that_runs_for_every_tick_is_small_enough_for_the_jvm_to_compile(spark, capsys):
+    staged = stage(ticks(spark, CASE_A))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that explain shows the code
+    try:
+        for frames in (refresh.rolling_marts(staged), rolling.volume_spikes(staged)):
+            frames.explain("codegen")
+            sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+            assert sizes and max(sizes) < 8000
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_volumes_around_the_limit_of_64_bit_division(spark):
+    rows = [(i, "ABC"[i % 3], 1, v, f"2024-01-01 10:{i:02d}:00") for i, v in enumerate(
+        [10**15, 10**16, -(10**16), 10**16 - 1, 10**18 + 1, 3, 7, -(2**62), 10**14])]
+    got = rows_by(rolling.volume_spikes(stage(ticks(spark, rows))), "id")
+    for i, symbol, _, volume, _ in rows:
+        frame = [v for j, s, _, v, _ in rows if s == symbol and j <= i]
+        mean = D(sum(frame)) / len(frame)
+        assert got[i]["average_volume_last_hour"] == mean.quantize(D("0.01"), ROUND_HALF_UP), i
+        assert got[i]["spike_ratio"] == (D(volume) * len(frame) / sum(frame)).quantize(D("0.01"), ROUND_HALF_UP), i
