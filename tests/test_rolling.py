@@ -105,6 +105,22 @@ def test_frame_sums_equal_a_plain_window(spark):
         assert rows_by(rolling.with_frame_sums(dense, frames, {"v": F.col("volume")}, width=width), "id") == expected
 
 
+def test_totals_of_buckets_need_each_tick_once(spark):
+    plan = rolling.moving_averages(stage(ticks(spark, CASE_A)))._jdf.queryExecution().optimizedPlan().toString()
+    # The plan reads from the result down: below the aggregate, no tick is repeated for its frames.
+    assert "posexplode" in plan and "Aggregate" in plan
+    assert "explode" not in plan[plan.index("Aggregate"):] and "inline" not in plan[plan.index("Aggregate"):]
+
+
+@pytest.mark.parametrize("factor", [2, 1.5, "0.000001", 12345.678901])
+def test_spike_flag_for_any_factor(spark, factor):
+    rows = [(i, "AB"[i % 2], 1, v, f"2024-01-01 10:{i:02d}:00") for i, v in enumerate([4, 1, 12, 3, 0, 2**33, 7, -5, 2**40, 2])]
+    got = rows_by(rolling.volume_spikes(stage(ticks(spark, rows)), factor=factor), "id")
+    for i, symbol, _, volume, _ in rows:
+        frame = [v for j, s, _, v, _ in rows if s == symbol and j <= i]
+        assert got[i]["is_volume_spike"] == (volume * len(frame) > D(str(factor)) * sum(frame)), i
+
+
 def test_a_busy_hour_spreads_over_tasks(spark):
     # Made-up ticks: one symbol, one tick a second for an hour.
     busy = spark.range(3600).select("id", F.lit("A").alias("symbol"), F.timestamp_seconds(F.lit(1_700_000_100) + F.col("id")).alias("event_timestamp"))
