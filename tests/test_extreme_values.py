@@ -38,6 +38,22 @@ def test_decoder_cases(spark):
     assert {r.offset: (r.reason, r.volume) for r in got.collect()} == {i: tuple(case[1:]) for i, case in enumerate(CASES)}
 
 
+def test_objects_in_the_usual_form_are_read_like_any_other(spark):
+    # Made-up messages. Another field makes the parser read the same values.
+    prices, volumes = ["1.005", "1.015", "2.675", "0.125", "0", "-0.0", "-7.25", "99999999.994", "99999999.995", "1e2", "12.3456", "01"], ["0", "-0", "-12", "1200.37", "9007199254740993"]
+    plain = [f'{{"symbol":"kvra","price": {p},"volume": {v}, "timestamp":"2025-03-03T10:00:00+05:30"}}' for p in prices for v in volumes]
+    longer = [text.replace("}", ', "source": "x"}') for text in plain]
+
+    def read(texts):
+        rows = [(0, i, dt.datetime(2025, 3, 3), text) for i, text in enumerate(texts)]
+        got = ingest.classify(spark.createDataFrame(rows, "partition int, offset long, kafka_timestamp timestamp, value string"))
+        return [str(row) for row in got.drop("value").orderBy("offset").collect()]
+
+    assert read(plain) == read(longer)
+    taken_apart = spark.createDataFrame([(text,) for text in plain[:5]], "value string").select(ingest._plain_fields(F.col("value")).alias("p")).collect()
+    assert [list(row.p) for row in taken_apart if row.p[0] == ""] == [["", "kvra", "1.005", v, "2025-03-03T10:00:00+05:30"] for v in ("0", "-12")]
+
+
 def test_huge_volumes_are_summed_exactly(spark):
     staged = stage(ticks(spark, [(1, "KVRA", 1, 5 * 10**18, "2025-03-03 10:00:00"), (2, "KVRA", 1, 5 * 10**18, "2025-03-03 10:00:01"),
                                  (3, "KVRA", 1, -7, "2025-03-03 10:00:02")]))
