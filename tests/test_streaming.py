@@ -122,6 +122,18 @@ def test_crash_around_the_append_loses_nothing(setup, monkeypatch, moment):
     assert sorted(tuple(r) for r in load.status().collect()) == setup["status"]
 
 
+def test_a_replay_decodes_only_new_records(spark, monkeypatch):
+    # Made-up messages; the second batch sends the first one again, with one record more.
+    work, value = tempfile.mkdtemp(prefix="ticklake-replay-"), '{"symbol": "KVRA", "price": 1.5, "volume": 7, "timestamp": "2025-03-03T10:00:0%dZ"}'
+    messages = spark.createDataFrame([(0, i, value % i) for i in range(5)], "partition int, offset long, value string").withColumn("kafka_timestamp", F.current_timestamp())
+    sinks.seed_tick_table(spark.createDataFrame([], "id bigint, symbol string, price decimal(10,2), volume bigint, event_timestamp timestamp, ingested_at timestamp, event_month string"), f"{work}/ticks")
+    load, decoded, decode = StreamIngest(spark, f"{work}/ticks", f"{work}/state"), [], ingest.classified_ticks
+    monkeypatch.setattr(ingest, "classified_ticks", lambda batch: decoded.append(batch.count()) or decode(batch))
+    load.process_batch(messages.where("offset < 4"), 0)
+    load.process_batch(messages, 1)
+    assert decoded == [4, 1] and load.ticks().count() == 5
+
+
 def test_strict_mode_keeps_what_came_before(setup):
     load = new_load(setup, "strict", on_error="fail")
     taken = setup["raw"]
