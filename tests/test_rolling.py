@@ -105,6 +105,14 @@ def test_frame_sums_equal_a_plain_window(spark):
         assert rows_by(rolling.with_frame_sums(dense, frames, {"v": F.col("volume")}, width=width), "id") == expected
 
 
+def test_marts_copy_only_ticks_that_the_next_bucket_needs(spark):
+    placed = stage(ticks(spark, [*CASE_A, (9, "AAPL", 5, None, "2024-01-01 12:00:00"), (10, "AAPL", 6, 7, None), (11, "AAPL", 8, 9, None), (12, None, 1, 1, "2024-01-01 12:00:00")]))
+    marts = refresh.rolling_marts(placed)
+    assert sorted(map(str, marts.collect())) == sorted(map(str, refresh.rolling_marts(placed, width=rolling.BUCKET).collect()))
+    final = marts._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("Exchange hashpartitioning") == 1  # no totals of buckets beside the ticks
+
+
 def test_totals_of_buckets_need_each_tick_once(spark):
     plan = rolling.moving_averages(stage(ticks(spark, CASE_A)))._jdf.queryExecution().optimizedPlan().toString()
     # The plan reads from the result down: below the aggregate, no tick is repeated for its frames.

@@ -13,6 +13,7 @@ from ticklake.operators import candles, ingest
 from ticklake.operators.staging import stage
 from ticklake.plans import refresh
 from ticklake.sources import files, sinks
+from ticklake.sources.monthly import MonthlyStore
 from ticklake.streaming.ingest import StreamIngest
 
 UTC_DAY = "2024-01-31"
@@ -122,3 +123,22 @@ def test_updated_marts_equal_rebuilt_ones(spark, monkeypatch):
         want = both.selectExpr(*columns)
         assert rows(refresh.read_mart(spark, root, name), *want.columns) == rows(want, *want.columns)
     assert refresh.update_marts(spark, grown, root).collect() == []
+
+
+def test_update_of_a_month_reaches_an_hour_into_the_next(spark):
+    stored = [(1, "A", 10, 4, "2023-12-31 23:30:00"), (2, "A", 20, 4, "2024-01-01 00:10:00"), (3, "A", 30, 4, "2024-02-01 00:20:00"), (4, "A", 40, 4, "2024-02-01 00:59:59"),
+              (5, "A", 50, 4, "2024-02-01 01:00:00"), (6, "B", 60, 4, "2024-03-01 00:00:00")]
+    root, grown = tempfile.mkdtemp(prefix="ticklake-marts-"), ticks(spark, [*stored, (7, "A", 70, 400, "2024-01-31 23:59:59")])
+    refresh.refresh_marts(spark, ticks(spark, stored), root, "2024-03-01T04:00:00Z")
+    before = MonthlyStore(spark, root).folders("rolling")
+    changes = refresh.update_marts(spark, grown, root, ["2024_01"])
+    after = MonthlyStore(spark, root).folders("rolling")
+    assert {month for month in before if before[month] != after[month]} == {"2024_01", "2024_02"}
+    assert sorted((r.id, r.change) for r in changes.collect()) == [(3, "changed"), (4, "changed"), (7, "new")]
+    want = refresh.rolling_marts(stage(grown)).selectExpr(*refresh.MARTS["volume_spikes"][1])
+    assert rows(refresh.read_mart(spark, root, "volume_spikes"), *want.columns) == rows(want, *want.columns)
+
+
+def test_loads_that_count_no_records_do_not_shuffle_them(spark, batches):
+    plan = ingest.classified_ticks(batches[1], distinct=False)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan

@@ -47,7 +47,7 @@ def apply_corrections(spark: SparkSession, messages: DataFrame, table: str, inge
     An ordinary load keeps the first version of a tick. Readers see the table
     before or after all corrections, never between.
     """
-    classified = ingest.classified_ticks(messages).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = ingest.classified_ticks(messages, distinct=False).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         months = load_classified(spark, classified, table, ingested_at).months
         stored = sinks.read_tick_table(spark, table).where(F.col("event_month").isin(months))
