@@ -43,6 +43,17 @@ def agree(spark, table, marts):
             and content(sinks.read_candles(spark, table)) == content(sinks.read_candles(spark, fresh)))
 
 
+def test_a_minute_is_covered_by_its_first_or_last_tick(spark):
+    day = "2024-02-01 10:0"
+    stored = ticks(spark, [(i, "A", 1, 1, f"{day}{time}") for i, time in enumerate(["0:10", "0:29.999999", "1:30", "1:40", "4:00", "4:30", "8:29.999999", "8:50"])])
+    found = bars.consolidated_bars(history(spark, [("A", f"{day}{time}", 1.0, 1.0, 1.0, 1.0, 9.0) for time in ("0:30", "4:30", "7:30")]))
+    missed = bars.missed_ticks(found, stored, ["A"])
+    assert content(missed, "event_timestamp") == content(spark.createDataFrame([(at(f"{day}0:30"),)], "event_timestamp timestamp"))
+    plan = missed._jdf.queryExecution().optimizedPlan().toString()
+    # The plan reads from the result down: ticks are reduced to two per minute before they meet the bars.
+    assert "Aggregate" in plan[plan.index("Generate inline"):]
+
+
 def test_missed_minutes_are_filled_once(spark):
     day = "2024-01-31 23:5"
     table, marts = table_with_marts(spark, ticks(spark, [(7, " A", 0, 0, f"{day}5:59.999999"), (8, "B", 2, 1, f"{day}6:00")]))

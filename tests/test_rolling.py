@@ -113,6 +113,11 @@ def test_marts_copy_only_ticks_that_the_next_bucket_needs(spark):
     assert final.count("Exchange hashpartitioning") == 1  # no totals of buckets beside the ticks
 
 
+def test_marts_copy_one_tick_in_eight_at_most(spark):
+    day = stage(ticks(spark, [(i, "AAPL", 1, 1, f"2024-01-01 {i // 6:02d}:{i % 6}5:00") for i in range(144)]))
+    assert rolling._in_long_buckets(day, 3600 * 1_000_000, "symbol", "event_timestamp", rolling.LONG_BUCKET).count() <= 144 * 9 / 8
+
+
 def test_totals_of_buckets_need_each_tick_once(spark):
     plan = rolling.moving_averages(stage(ticks(spark, CASE_A)))._jdf.queryExecution().optimizedPlan().toString()
     # The plan reads from the result down: below the aggregate, no tick is repeated for its frames.

@@ -120,10 +120,13 @@ def missed_ticks(history: DataFrame, stored: DataFrame, symbols: list[str]) -> D
     found = history.where(F.col("symbol").isin(listed) & (F.col("volume") > 0)).select(
         "symbol", F.col("bar_timestamp").alias("event_timestamp"), price.alias("price"), volume.alias("volume"),
         utc_month(F.col("bar_timestamp")).alias("event_month")).where("price is not null and volume is not null")
-    # a bar covers the minute after its own time, which need not be a full minute: its tick lies in one of two
+    # A bar covers the minute after its own time, which need not be a full minute: its tick lies in one of two.
+    # The last tick of the first and the first tick of the second tell, however many there are.
     at = F.col("event_timestamp")
-    covered = stored.select(staged_symbol(F.col("symbol")).alias("covered_symbol"), minute_start(at).alias("covered"), at.alias("tick_at")).where(F.col("covered_symbol").isin(listed))
-    nearby = covered.select("covered_symbol", "tick_at", F.explode(F.array("covered", F.col("covered") - F.expr("INTERVAL 1 MINUTE"))).alias("covered"))
+    covered = stored.select(staged_symbol(F.col("symbol")).alias("covered_symbol"), minute_start(at).alias("minute"), at.alias("tick_at")).where(F.col("covered_symbol").isin(listed))
+    ends = covered.groupBy("covered_symbol", "minute").agg(F.min("tick_at").alias("first"), F.max("tick_at").alias("last"))
+    places = ((F.col("minute"), F.col("last")), (F.col("minute") - F.expr("INTERVAL 1 MINUTE"), F.col("first")))
+    nearby = ends.select("covered_symbol", F.inline(F.array(*[F.struct(minute.alias("covered"), tick.alias("tick_at")) for minute, tick in places])))
     inside = (F.col("tick_at") >= at) & (F.col("tick_at") < at + F.expr("INTERVAL 1 MINUTE"))
     return found.join(nearby, (F.col("symbol") == F.col("covered_symbol")) & (minute_start(at) == F.col("covered")) & inside, "left_anti")
 
