@@ -10,6 +10,7 @@ from ticklake.plans import publishing
 from ticklake.plans.load import InvalidMessage
 from ticklake.sources import sinks
 from ticklake.sources.tables import read_named
+from ticklake.streaming import ingest as streaming
 from ticklake.streaming.ingest import StreamIngest
 from ticklake.streaming.snapshots import StreamSnapshots
 
@@ -134,6 +135,17 @@ def test_a_replay_decodes_only_new_records(spark, monkeypatch):
     assert decoded == [4, 1] and load.ticks().count() == 5
 
 
+def test_a_new_batch_is_compared_with_the_table_once(spark, monkeypatch):
+    # Made-up messages.
+    work, value = tempfile.mkdtemp(prefix="ticklake-once-"), '{"symbol": "KVRA", "price": 1.5, "volume": 7, "timestamp": "2025-03-03T10:00:0%dZ"}'
+    messages = spark.createDataFrame([(0, i, value % (i % 3)) for i in range(5)], "partition int, offset long, value string").withColumn("kafka_timestamp", F.current_timestamp())
+    load, compared, keys = StreamIngest(spark, f"{work}/ticks", f"{work}/state"), [], streaming.stored_keys
+    monkeypatch.setattr(streaming, "stored_keys", lambda *args: compared.append(args) or keys(*args))
+    load.process_batch(messages.where("offset < 2"), 0)
+    load.process_batch(messages.where("offset >= 2"), 1)
+    assert len(compared) == 2 and rows(load.ticks(), ["id"]) == [(0,), (1,), (2,)]
+
+
 def test_strict_mode_keeps_what_came_before(setup):
     load = new_load(setup, "strict", on_error="fail")
     taken = setup["raw"]
